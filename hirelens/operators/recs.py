@@ -135,7 +135,8 @@ def content_group_recs(events: DataFrame, postings: DataFrame, n: int = 3, max_g
     last = last_event(events.select("user_id", "seq", "job_id", "job", "behavior"))
     parts = F.split(F.col("job"), "_")
     users = last.where(F.size(parts) >= 2).select(
-        "user_id", parts[1].alias("grp"), F.col("behavior").isin("ignore", "hated").alias("negative")
+        "user_id", parts[1].alias("grp"),
+        F.coalesce(F.col("behavior").isin("ignore", "hated"), F.lit(False)).alias("negative"),
     )
     groups = users.select("grp", "negative").distinct()
     n_groups = groups.count()
