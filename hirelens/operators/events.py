@@ -112,3 +112,26 @@ def enrich_interactions(events: DataFrame, postings: DataFrame) -> DataFrame:
     return ev.join(cat, "job_id", "left").select(
         "seq", "user_id", "job_id", "behavior", "title", "category", "location", "level", "salary", "skills_text"
     )
+
+
+# Nested behaviour arrays of the older catalog that hold positive events.
+SEEDED_POSITIVE = ("apply", "search", "view")
+
+
+def flatten_tagged_events(items: DataFrame, behaviors: tuple[str, ...] = SEEDED_POSITIVE) -> DataFrame:
+    """One row per element of the items' nested ``tag.<behavior>`` arrays, in one scan.
+
+    Columns owner_job_id, source (the array), pos (1-based), then the
+    element's fields; a null or empty array gives no rows.
+    """
+    def tagged_array(b: str) -> F.Column:
+        arr = F.coalesce(F.col(f"tag.{b}"), F.array().cast(items.schema["tag"].dataType[b].dataType))
+        return F.transform(arr, lambda e, i: F.struct(F.lit(b).alias("source"), (i + 1).alias("pos"), e.alias("e")))
+
+    tagged = F.flatten(F.array(*[tagged_array(b) for b in behaviors]))
+    return items.select(F.col("job_id").alias("owner_job_id"), F.inline(tagged)).select(
+        "owner_job_id", "source", F.col("pos").cast("int").alias("pos"),
+        F.col("e.userid").alias("user_id"), F.col("e.job_id").alias("job_id"), F.col("e.job").alias("job"),
+        F.col("e.skill").alias("skills"), F.col("e.level").alias("level"), F.col("e.location").alias("location"),
+        F.col("e.salary").alias("salary"), F.col("e.behavior").alias("behavior"), F.col("e.time").alias("time"),
+    )
