@@ -142,3 +142,49 @@ def users_in_all(per_facet: DataFrame, facets: int, user: str = "user_id") -> Da
 def rank_by_score(df: DataFrame, part: list[str]) -> DataFrame:
     w = Window.partitionBy(*part).orderBy(F.col("score").desc())
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def top_values_per_user(
+    rated: DataFrame, value: str, k: int, rank: int = 5, max_iter: int = 5, reg: float = 0.01, user: str = "user_id",
+) -> tuple[DataFrame, FittedFactors]:
+    """Fit ``user`` against ``value`` and return (user, value, score, rank) for the top ``k`` values per user."""
+    fitted = fit_factors(
+        rated.select(user, F.col(value).cast("string").alias("_value"), "rating"), user, "_value",
+        rank=rank, max_iter=max_iter, reg=reg,
+    )
+    recs = ranked(recommend_for_users(fitted, k), user, "value")
+    return recs.select(user, "value", F.col("score").cast("double").alias("score"), "rank"), fitted
+
+
+def facet_taste(
+    rated: DataFrame, facets: list[tuple[str, str, int]], rank: int = 5, max_iter: int = 5, reg: float = 0.01,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """One model per facet; rows (user_id, facet, value, score, rank) of users present in every model.
+
+    ``facets`` lists (facet name, column, k).  ``rated`` is fitted once per
+    facet, so callers should hand in a materialised table.  Also returns
+    each model's key dictionaries, named ``<facet>_users`` / ``<facet>_values``.
+    """
+    parts, dictionaries = [], {}
+    for name, column, k in facets:
+        recs, fitted = top_values_per_user(rated, column, k, rank, max_iter, reg)
+        parts.append(recs.withColumn("facet", F.lit(name)))
+        dictionaries[f"{name}_users"] = fitted.users
+        dictionaries[f"{name}_values"] = fitted.items
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    rows = users_in_all(rows, len(facets))
+    return rows.select("user_id", "facet", "value", "score", "rank"), dictionaries
+
+
+def profile_documents(profile: DataFrame, facets: list[str]) -> DataFrame:
+    """One row per user with each facet's ranked (value, score) list, in rank order.
+
+    Lists are re-nested from at most k rows per user and facet, so a row's
+    size is bounded by the models' k, not by the user's history.
+    """
+    entries = F.array_sort(F.collect_list(F.struct("rank", "value", "score")))
+    per = profile.groupBy("user_id", "facet").agg(entries.alias("_l"))
+    per = per.select("user_id", "facet", F.transform("_l", lambda e: F.struct(e["value"].alias("value"), e["score"].alias("score"))).alias("_l"))
+    return per.groupBy("user_id").pivot("facet", facets).agg(F.first("_l"))
