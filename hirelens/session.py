@@ -8,6 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Settings every session running these jobs needs for correct results.  With
+# partition-aware unions on, a union of two branches hash-partitioned on the
+# same key is treated as partitioned on it; when adaptive execution coalesces
+# one branch to fewer partitions, the planner still skips the shuffle a later
+# join or aggregate needs and rows of one key meet in different tasks.
+REQUIRED_CONF = {"spark.sql.unionOutputPartitioning": "false"}
+
+
+def apply_required_conf(spark: SparkSession) -> None:
+    """Set ``REQUIRED_CONF`` on ``spark`` where it differs."""
+    for key, value in REQUIRED_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "hirelens") -> SparkSession:
     """A local session for development runs: AQE on, UI off, UTC, Arrow transfer on."""
@@ -23,6 +37,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config(map=REQUIRED_CONF)
         .getOrCreate()
     )
 
@@ -51,7 +66,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The table survives executor loss and ends the lineage.  Unlike
+    ``DataFrame.checkpoint``, the re-read table claims no output
+    partitioning, so the planner never pairs it with another input as if
+    both were split the same way when adaptive execution changed the
+    number of partitions.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,8 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.session import apply_required_conf
+
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """Scan ``<table_dir>/<name>.parquet``; also applies the session settings the jobs rely on."""
+    apply_required_conf(spark)
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
