@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.scoring import scale_into_five
+from hirelens.session import cut_lineage
 
 FACET_VOCABS = (("job", "job_id"), ("location", "location"), ("level", "level"), ("category", "category"))
 
@@ -105,6 +106,8 @@ def mean_vectors(rows: DataFrame, owner: str, vectors: DataFrame, key: str = "jo
 # ---------------------------------------------------------------- exact top-k
 
 def _blocks(df: DataFrame, id_col: str, block_rows: int) -> tuple[DataFrame, int]:
+    """Materialise ``df`` once (it is read by a count and again by every block pair) and assign blocks."""
+    df = cut_lineage(df, "retrieval-side")
     n = df.count()
     blocks = max(1, math.ceil(n / block_rows))
     return df.withColumn("_blk", F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")), blocks
@@ -130,24 +133,21 @@ def top_k_dot(
     def best(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(cdf) == 0:
             return pd.DataFrame({"_q": [], "_c": [], "raw": []})
-        qm = np.stack(qdf["_v"].to_numpy()).astype(np.float64)
-        cm = np.stack(cdf["_v"].to_numpy()).astype(np.float64)
         ids = cdf["_c"].to_numpy()
+        by_id = np.argsort(ids, kind="stable")
+        ids = ids[by_id]
+        cm = np.stack(cdf["_v"].to_numpy()).astype(np.float64)[by_id]
+        qm = np.stack(qdf["_v"].to_numpy()).astype(np.float64)
         scores = qm @ cm.T
         kk = min(k, len(ids))
-        part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-        rows = np.arange(len(qm))[:, None]
-        threshold = scores[rows, part].min(axis=1)
-        out_q, out_c, out_s = [], [], []
-        qids = qdf["_q"].to_numpy()
-        for i in range(len(qm)):
-            cand = np.nonzero(scores[i] >= threshold[i])[0]
-            order = np.lexsort((ids[cand], -scores[i, cand]))[:kk]
-            chosen = cand[order]
-            out_q.extend([qids[i]] * len(chosen))
-            out_c.extend(ids[chosen])
-            out_s.extend(scores[i, chosen])
-        return pd.DataFrame({"_q": out_q, "_c": out_c, "raw": out_s})
+        # Everything at or above each row's k-th largest score, then (row, -score, id) order.
+        threshold = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
+        rows, cols = np.nonzero(scores >= threshold[:, None])
+        vals = scores[rows, cols]
+        order = np.lexsort((cols, -vals, rows))
+        rows, cols, vals = rows[order], cols[order], vals[order]
+        keep = (np.arange(len(rows)) - np.searchsorted(rows, rows, side="left")) < kk
+        return pd.DataFrame({"_q": qdf["_q"].to_numpy()[rows[keep]], "_c": ids[cols[keep]], "raw": vals[keep]})
 
     per_block = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
         best, f"_q {q_type}, _c {c_type}, raw double")
