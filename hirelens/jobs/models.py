@@ -73,7 +73,8 @@ def rating_model_holdout_rmse(spark: SparkSession, table_dir: str) -> DataFrame:
     return A.rmse(predicted)
 
 
-def _taste_events(spark: SparkSession, table_dir: str) -> DataFrame:
+def taste_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rated (user, job) events for the long-term taste models, written once and read by every model."""
     ev = tables.interactions(spark, table_dir).where(F.col("user_id").isNotNull() & F.col("job_id").isNotNull())
     rated = E.distinct_events(ev.select("seq", "user_id", "job_id", "job", "location", "level", "behavior")).select(
         "user_id", "job_id", "job", "location", "level", rating("behavior", "als").alias("rating")
@@ -83,7 +84,7 @@ def _taste_events(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def facet_taste_training(spark: SparkSession, table_dir: str) -> DataFrame:
     """Four per-facet models; write their dictionaries and lists; publish one profile document per user."""
-    profile, dictionaries = A.facet_taste(_taste_events(spark, table_dir), TASTE_FACETS)
+    profile, dictionaries = A.facet_taste(taste_events(spark, table_dir), TASTE_FACETS)
     profile = cut_lineage(profile)
     files.save_artifacts(spark, {**dictionaries, "facet_recs": profile}, scratch_path(spark, "facet-taste"))
     docs = A.profile_documents(profile, [f for f, _, _ in TASTE_FACETS])
@@ -96,7 +97,7 @@ def facet_taste_training(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def long_term_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """The four facet lists of each user present in every model, as one document row per user."""
-    profile, _ = A.facet_taste(_taste_events(spark, table_dir), TASTE_FACETS)
+    profile, _ = A.facet_taste(taste_events(spark, table_dir), TASTE_FACETS)
     return A.profile_documents(profile, [f for f, _, _ in TASTE_FACETS])
 
 

@@ -104,10 +104,10 @@ def predict_ratings(user_factors: DataFrame, item_factors: DataFrame, pairs: Dat
         F.zip_with("_uf", "_if", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda acc, x: acc + x
     )
     scored = pairs.join(u, "user_id").join(i, "item_id").withColumn("prediction", dot).drop("_uf", "_if")
+    # One aggregate row: the error over the kept rows is read once and attached as a constant.
     err = scored.where(F.col("rating").isNotNull()).agg(
-        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"))
-    # The error is a single row.
-    return scored.crossJoin(F.broadcast(err))
+        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)))).first()[0]
+    return scored.withColumn("rmse", F.lit(err).cast("double"))
 
 
 def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:

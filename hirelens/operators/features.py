@@ -76,23 +76,21 @@ def build_vocabulary(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def time_buckets(ratings: DataFrame, col: str = "epoch_s", n: int = 1000) -> DataFrame:
     """bucket = 1 + (x - lo) * (n - 1) div (hi - lo): lo in bucket 1, hi in bucket n; 1 when hi = lo."""
-    stats = ratings.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    # The statistics are a single row.
-    joined = ratings.crossJoin(F.broadcast(stats))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span == 0, F.lit(1)).otherwise(
-        F.lit(1) + F.expr(f"(({col} - _lo) * {n - 1}) div (_hi - _lo)")
-    )
-    return joined.select(*ratings.columns, bucket.cast("int").alias("bucket")).drop("_lo", "_hi")
+    # One aggregate row: the range is read once and used as two constants.
+    lo, hi = ratings.agg(F.min(col), F.max(col)).first()
+    if lo is None or hi == lo:
+        return ratings.withColumn("bucket", F.lit(1).cast("int"))
+    bucket = F.lit(1) + F.expr(f"(({col} - {lo}) * {n - 1}) div ({hi - lo})")
+    return ratings.withColumn("bucket", bucket.cast("int"))
 
 
 def standardize(ratings: DataFrame, col: str = "epoch_s", out: str = "z") -> DataFrame:
     """z = (x - mean) / population std, 0 when the std is 0."""
-    stats = ratings.agg(F.avg(col).alias("_m"), F.stddev_pop(col).alias("_s"))
-    # The statistics are a single row.
-    joined = ratings.crossJoin(F.broadcast(stats))
-    z = F.when(F.col("_s") == 0, F.lit(0.0)).otherwise((F.col(col) - F.col("_m")) / F.col("_s"))
-    return joined.select(*ratings.columns, z.alias(out))
+    # One aggregate row: mean and deviation are read once and used as constants.
+    mean, std = ratings.agg(F.avg(col), F.stddev_pop(col)).first()
+    if mean is None or not std:
+        return ratings.withColumn(out, F.lit(0.0))
+    return ratings.withColumn(out, (F.col(col) - F.lit(mean)) / F.lit(std))
 
 
 def vectorize_text(postings: DataFrame, max_tokens: int = 10_000) -> DataFrame:
