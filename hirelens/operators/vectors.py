@@ -132,7 +132,8 @@ def top_k_dot(
 
     def best(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(cdf) == 0:
-            return pd.DataFrame({"_q": [], "_c": [], "raw": []})
+            return pd.DataFrame({"_q": qdf["_q"].iloc[:0].to_numpy(), "_c": cdf["_c"].iloc[:0].to_numpy(),
+                                 "raw": np.zeros(0)})
         ids = cdf["_c"].to_numpy()
         by_id = np.argsort(ids, kind="stable")
         ids = ids[by_id]
