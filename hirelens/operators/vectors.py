@@ -157,6 +157,38 @@ def top_k_dot(
     return ranked.select(F.col("_q").alias(query_id), "rank", F.col("_c").alias(cand_id), "raw")
 
 
+def positive_dots(
+    queries: DataFrame, candidates: DataFrame, query_id: str, cand_id: str,
+    vec: str = "vector", block_rows: int = 4096,
+) -> DataFrame:
+    """(query_id, cand_id, dot): every pair with a positive dot product.
+
+    Same blocking as ``top_k_dot``; each block pair emits only its nonzero
+    products, so the rows sent on are the answer itself.
+    """
+    q, nq = _blocks(queries.select(F.col(query_id).alias("_q"), F.col(vec).alias("_v")), "_q", block_rows)
+    c, nc = _blocks(candidates.select(F.col(cand_id).alias("_c"), F.col(vec).alias("_v")), "_c", block_rows)
+    q = q.select("_q", "_v", F.col("_blk").alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cb"))
+    c = c.select("_c", "_v", F.col("_blk").alias("cb"), F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qb"))
+    q_type = dict(queries.dtypes)[query_id]
+    c_type = dict(candidates.dtypes)[cand_id]
+
+    def nonzero(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+        if len(qdf) == 0 or len(cdf) == 0:
+            return pd.DataFrame({"_q": qdf["_q"].iloc[:0].to_numpy(), "_c": cdf["_c"].iloc[:0].to_numpy(),
+                                 "dot": np.zeros(0)})
+        qm = np.stack(qdf["_v"].to_numpy()).astype(np.float64)
+        cm = np.stack(cdf["_v"].to_numpy()).astype(np.float64)
+        scores = qm @ cm.T
+        rows, cols = np.nonzero(scores > 0)
+        return pd.DataFrame({"_q": qdf["_q"].to_numpy()[rows], "_c": cdf["_c"].to_numpy()[cols],
+                             "dot": scores[rows, cols]})
+
+    out = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
+        nonzero, f"_q {q_type}, _c {c_type}, dot double")
+    return out.select(F.col("_q").alias(query_id), F.col("_c").alias(cand_id), "dot")
+
+
 def scaled_top_k(queries: DataFrame, candidates: DataFrame, k: int, query_id: str, cand_id: str,
                  out_id: str | None = None) -> DataFrame:
     """``top_k_dot`` plus score = 5 (x - lo + 1) / (hi - lo + 1) over each query's k raw values."""
