@@ -87,9 +87,15 @@ def recommend_for_users(fitted: FittedFactors, k: int = 10, users: DataFrame | N
     return _unnest(recs, fitted.users, fitted.items, "_u", "_i")
 
 
-def recommend_for_items(fitted: FittedFactors, k: int = 10) -> DataFrame:
-    """(owner, rank, target, score): top k users per item."""
-    return _unnest(fitted.model.recommendForAllItems(k), fitted.items, fitted.users, "_i", "_u")
+def recommend_for_items(fitted: FittedFactors, k: int = 10, items: DataFrame | None = None) -> DataFrame:
+    """(owner, rank, target, score): top k users per item; ``items`` keys (first column) restrict it."""
+    if items is None:
+        recs = fitted.model.recommendForAllItems(k)
+    else:
+        wanted = fitted.items.join(items.select(F.col(items.columns[0]).alias("key")).distinct(), "key").select(
+            F.col("idx").alias("_i"))
+        recs = fitted.model.recommendForItemSubset(wanted, k)
+    return _unnest(recs, fitted.items, fitted.users, "_i", "_u")
 
 
 def predict_ratings(user_factors: DataFrame, item_factors: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -77,6 +77,21 @@ TEXT_FORMAT_OPTIONS = {
 }
 
 
+RATINGS_CSV_SCHEMA = "user_id long, item_id long, rating float, epoch_s long"
+
+
+def read_ratings_csv(spark: SparkSession, path: str, header: bool = True,
+                     schema: str = RATINGS_CSV_SCHEMA) -> DataFrame:
+    """Ratings from CSV files with a declared schema (no inference pass over the data)."""
+    return spark.read.schema(schema).option("header", str(header).lower()).csv(path)
+
+
+def append_rows(df: DataFrame, target: str, fmt: str = "parquet") -> None:
+    """Bulk-append rows to a table folder; existing files are never touched.  CSV files get a header line."""
+    extra = {"header": "true"} if fmt == "csv" else {}
+    df.write.mode("append").format(fmt).options(**_options(fmt), **extra).save(target)
+
+
 def _options(fmt: str) -> dict[str, str]:
     return TEXT_FORMAT_OPTIONS if fmt in ("json", "csv") else {}
 

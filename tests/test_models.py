@@ -79,3 +79,19 @@ def test_facet_models_keep_users_present_everywhere(spark):
     assert all(r.f == 3 for r in got)
     assert set(dicts) == {"job_id_users", "job_id_values", "title_users", "title_values",
                           "location_users", "location_values"}
+
+
+def test_item_subset_equals_full_rows(spark, fitted):
+    full = {(r.owner, r.rank, r.target) for r in A.recommend_for_items(fitted, 3).collect() if r.owner in (10, 15)}
+    items = spark.createDataFrame([(10,), (15,), (99,)], "item_id long")
+    assert {(r.owner, r.rank, r.target) for r in A.recommend_for_items(fitted, 3, items).collect()} == full
+
+
+def test_ratings_csv_round_trip(spark, tmp_path):
+    from hirelens.sources import files
+
+    df = spark.createDataFrame([(1, 10, 4.5, 100), (2, 11, None, 200)], files.RATINGS_CSV_SCHEMA)
+    files.append_rows(df, str(tmp_path / "r"), "csv")
+    files.append_rows(df.limit(1), str(tmp_path / "r"), "csv")
+    back = sorted(map(tuple, files.read_ratings_csv(spark, str(tmp_path / "r")).collect()), key=str)
+    assert back == sorted([(1, 10, 4.5, 100), (2, 11, None, 200), (1, 10, 4.5, 100)], key=str)
