@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.ratings import rating
 from hirelens.operators.profiles import fold_profile, facet_rows
-from hirelens.streaming.runner import SnapshotTable, read_stream, run_available
+from hirelens.streaming.runner import SnapshotTable, one_attempt_per_batch, read_stream, run_available, write_attempt
 
 EVENT_POST_SCHEMA = "post_id long, received_at timestamp_ntz, body string"
 INTERACTION_SCHEMA = (
@@ -107,17 +107,17 @@ def ingest_event_posts(spark: SparkSession, source: str, log_root: str, quaranti
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         valid, bad = validate_posts(batch)
-        # One folder per batch, overwritten when a batch is replayed after a restart.
-        valid.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+        # A new attempt folder per batch; readers keep one attempt of each batch.
+        write_attempt(valid, log_root, batch_id)
+        write_attempt(bad, quarantine_root, batch_id)
 
     run_available(posts, on_batch, checkpoint)
 
 
 def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batches of an append-only log written by ``ingest_event_posts``."""
-    df = spark.read.schema(schema).parquet(root)
-    return df.select(*[f.name for f in df.schema.fields if f.name != "batch"])
+    df = one_attempt_per_batch(spark.read.parquet(root))
+    return df.select(*[c.split(" ")[0] for c in schema.split(", ")])
 
 
 # ---------------------------------------------------------------- interaction log

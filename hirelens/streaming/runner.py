@@ -2,14 +2,16 @@
 
 Sources are Parquet folders (or single files) read with a declared schema.
 Sinks are keyed tables written as one snapshot per micro-batch under
-``<root>/batch=<id>``.  A replayed micro-batch overwrites its own snapshot,
-so a restart after a failure never double-applies a batch, and the table
-at any moment is the snapshot of the newest committed batch.
+``<root>/batch=<id>/attempt=<token>``.  A micro-batch replayed after a
+restart writes a new, identical attempt and readers take one attempt per
+batch, so a batch is never applied twice and nothing written earlier is
+replaced; the table at any moment is the snapshot of the newest batch.
 """
 
 from __future__ import annotations
 
 import glob as _glob
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +50,23 @@ def run_available(
     query.awaitTermination()
 
 
+def one_attempt_per_batch(df: DataFrame) -> DataFrame:
+    """Keep one attempt of every batch of a table written as ``batch=<id>/attempt=<token>`` folders.
+
+    A batch replayed after a restart writes a second, identical attempt
+    instead of replacing the first; any complete attempt is the batch.
+    """
+    chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return df.join(chosen, ["batch", "attempt"], "left_semi")
+
+
+def write_attempt(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as a new attempt of batch ``batch_id`` under ``root``; nothing existing is replaced."""
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
+
+
 class SnapshotTable:
-    """A keyed table kept as one Parquet snapshot per micro-batch."""
+    """A keyed table kept as one Parquet snapshot per micro-batch (``batch=<id>/attempt=<token>``)."""
 
     def __init__(self, root: str, schema: str | StructType):
         self.root = root.rstrip("/")
@@ -58,14 +75,19 @@ class SnapshotTable:
     def path(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}"
 
+    def _read(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        df = spark.read.parquet(self.path(batch_id))
+        first = df.agg(F.min("attempt")).first()[0]
+        return df.where(F.col("attempt") == F.lit(first)).select(*self.schema.fieldNames())
+
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The table as left by the batch before ``batch_id`` (empty before the first)."""
         if batch_id == 0:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.path(batch_id - 1))
+        return self._read(spark, batch_id - 1)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(batch_id))
+        write_attempt(df.select(*self.schema.fieldNames()), self.root, batch_id)
 
     def merge(self, batch_id: int, updates: DataFrame, key: list[str]) -> None:
         """Replace the rows of updated keys and keep every other row."""
@@ -79,4 +101,4 @@ class SnapshotTable:
         newest = batches.agg(F.max("batch")).first()[0]
         if newest is None:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.path(newest))
+        return self._read(spark, newest)
