@@ -102,3 +102,15 @@ def test_ingest_validates_and_counts_each_post_once(spark, folders):
     assert log[1].event_time == datetime(2025, 9, 1, 10) and log[2].status == "Disliked" and log[2].salary == 1200
     bad = {r.post_id: r.reason for r in S.read_log(spark, f"{folders}/q", S.QUARANTINE_SCHEMA).collect()}
     assert sorted(bad) == [3, 4, 5, 6]
+
+
+def test_replayed_batch_is_read_once(spark, folders):
+    from hirelens.streaming.runner import SnapshotTable
+
+    table = SnapshotTable(f"{folders}/snap", "k string, v long")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    table.write(rows, 0)
+    table.write(rows, 0)  # the same batch written again, as after a restart
+    table.merge(1, spark.createDataFrame([("b", 3)], "k string, v long"), ["k"])
+    assert sorted(map(tuple, table.current(spark).collect())) == [("a", 1), ("b", 3)]
+    assert sorted(map(tuple, table.before(spark, 1).collect())) == [("a", 1), ("b", 2)]
