@@ -15,21 +15,14 @@ from hirelens.llm.text_arrays import quoted
 from hirelens.session import cut_lineage
 
 OTHER = "(none)"
+ATTRIBUTES = ["source", "lang", "topic"]
 
 
 def register() -> Column:
-    """A topic for texts without one: the kind of writing, told from length and layout."""
-    text = F.coalesce("text", F.lit(""))
-    size = F.length(text)
-    # A length difference counts the characters that were taken out.
-    taken = lambda characters: size - F.length(F.translate(text, characters, ""))
-    return (
-        F.when(taken("|\t") * 50 > size, "table")
-        .when(taken("0123456789") * 10 > size, "figures")
-        .when(size < 1000, "note")
-        .when(size < 4000, "article")
-        .otherwise("long read")
-    )
+    """A topic for texts without one: the kind of writing, told from layout and length."""
+    size = F.length(F.coalesce("text", F.lit("")))
+    return (F.when(F.contains(F.col("text"), F.lit(" | ")), "table").when(size < 1000, "note")
+            .when(size < 4000, "article").otherwise("long read"))
 
 
 def flattened_shares(cells: DataFrame, attribute: str, power: float) -> Column:
@@ -41,7 +34,7 @@ def flattened_shares(cells: DataFrame, attribute: str, power: float) -> Column:
 
 def rake(
     cells: DataFrame, attributes: list[str], budget_share: float, targets: dict[str, dict[str, float]] | None = None,
-    power: float = 0.7, rounds: int = 12,
+    power: float = 0.7, rounds: int = 8,
 ) -> DataFrame:
     """``cells`` (attributes, tokens) with ``probability``: the part of each cell's tokens to draw.
 
@@ -75,22 +68,33 @@ def mix(
     docs: DataFrame, topic: Column | None = None, budget_share: float = 0.7,
     targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 17,
 ) -> DataFrame:
-    """(doc_id, source, lang, topic, tokens, probability, selected) for every document.
+    """``docs`` with ``mix``: struct (source, lang, topic, tokens, probability, selected).
 
     Tokens are estimated from the UTF-8 length.  A null source, language or
     topic counts as a value of its own.  A document is selected if a hash of
-    its id and text lies below its probability, so the draw can be repeated;
-    exact repeats share their fate.  A null or empty text weighs one token.
+    its id lies below its probability, so the draw can be repeated; rows
+    without id are drawn by their text, and repeated rows share their fate.  A
+    null or empty text weighs one token.  ``mix`` replaces an input column of
+    that name.
     """
     topic = register() if topic is None else topic
-    value = lambda c: F.coalesce(quoted(c).cast("string"), F.lit(OTHER)).alias(c)
-    weighed = docs.select(
-        "doc_id", value("source"), value("lang"), F.coalesce(topic.cast("string"), F.lit(OTHER)).alias("topic"),
-        F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4), F.lit(1)).alias("tokens"),
-        (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("draw"),
-    )
-    attributes = ["source", "lang", "topic"]
-    cells = weighed.groupBy(*attributes).agg(F.sum("tokens").alias("tokens"))
-    raked = cut_lineage(rake(cells, attributes, budget_share, targets, power), "mix").drop("tokens")
-    return weighed.join(raked, attributes).select(
-        "doc_id", *attributes, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("selected"))
+    value = lambda c: F.coalesce(c.cast("string"), F.lit(OTHER))
+    found = F.struct(
+        value(F.col("source")).alias("source"), value(F.col("lang")).alias("lang"), value(topic).alias("topic"),
+        F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4), F.lit(1)).alias("tokens"))
+    keys = [f"mix.{a}" for a in ATTRIBUTES]
+    weighed = docs.withColumn("mix", found)
+    cells = weighed.groupBy(*[F.col(k) for k in keys]).agg(F.sum("mix.tokens").alias("tokens"))
+    raked = cut_lineage(rake(cells, ATTRIBUTES, budget_share, targets, power), "mix")
+    cell = F.struct(*[F.col(a) for a in ATTRIBUTES])
+    raked = raked.select(cell.alias("__cell"), F.col("probability").alias("__probability"))
+    seeded = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    draw = F.pmod(seeded, F.lit(1 << 40)) / F.lit(float(1 << 40))
+    joined = weighed.join(raked, F.struct(*[F.col(k) for k in keys]) == F.col("__cell"))
+    return joined.withColumn("mix", F.struct("mix.*", F.col("__probability").alias("probability"),
+                                             (draw < F.col("__probability")).alias("selected"))).drop("__cell", "__probability")
+
+
+def draw(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that ``mix`` selects, with their own columns only."""
+    return mix(docs, **options).where("mix.selected").select(*[quoted(c) for c in docs.columns])

@@ -38,14 +38,14 @@ BLOCK = 300
 class Similarity:
     """What counts as near-duplicate, and how candidates are found.
 
-    With 24 bands of 8 rows, a pair at 85 % overlap shares no band once in
-    2,000 times, and one at 90 % once in 700,000.
+    With 32 bands of 6 rows, a pair at 80 % overlap shares no band once in
+    16,000 times, and one at 85 % once in 3 million.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    bands: int = 24
-    rows: int = 8
+    bands: int = 32
+    rows: int = 6
     batch: int = 32
     miss_probability: float = 1e-5
 
@@ -271,3 +271,12 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key: str =
     return sketched.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def keep_one_each(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
+    """``docs`` with one document of each group; rows that repeat an id count once, rows without id all stay."""
+    groups = near_duplicates(docs, how)
+    gone = cut_lineage(groups.where(~F.col("kept")).select("doc_id").distinct(), "duplicates")
+    own_key = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    left = docs.join(gone, "doc_id", "left_anti").withColumn("__row", own_key)
+    return left.dropDuplicates(["doc_id", "__row"]).drop("__row")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import packing, quality_classifier, quality_rules, toxicity
+from hirelens.llm import language_id, mixing, near_duplicates, packing, page_text, quality_classifier, quality_rules, site_trust, toxicity
 from hirelens.session import apply_required_conf
 
 
@@ -59,3 +59,36 @@ def packed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     pieces = packing.pack(read(spark, table_dir, "documents"), default_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates: at least 85 % of their three-word shingles in common."""
+    how = near_duplicates.Similarity(shingle_words=3, percent=85)
+    return near_duplicates.near_duplicates(read(spark, table_dir, "documents"), how)
+
+
+def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's probability in a mix with flattened source, language and topic shares, and whether it is drawn."""
+    return mixing.mix(read(spark, table_dir, "documents")).select("doc_id", "mix.*")
+
+
+URL_ALLOW = ["org/", "com/fr/"]
+URL_BLOCK = ["example.org/es/", "example.org/en/1", "com/de/"]
+
+
+def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every page's url judged by the allow and block rules, else by its site's trust."""
+    return site_trust.judge(read(spark, table_dir, "pages"), site_trust.rule_table(spark, URL_ALLOW, URL_BLOCK))
+
+
+def page_main_text(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The main text of every page, without what its site repeats or marks as surroundings."""
+    return page_text.main_text(read(spark, table_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def predicted_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The language of every document; one fold in four is held out of the training."""
+    docs = read(spark, table_dir, "documents")
+    model = language_id.fit(docs.where(fold(4) != 2))
+    return language_id.identify(docs, model, keep=["doc_id"]).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
