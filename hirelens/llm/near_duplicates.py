@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from hirelens.llm.components import components
+from hirelens.llm.listed import listed
 from hirelens.llm.text_arrays import LOWER, TextBlock, append_columns, mix, shingle_hashes
 from hirelens.session import cut_lineage
 
 
 BLOCK = 300
+FEW = 16
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def _permutations(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(block: TextBlock, how: Similarity) -> list:
-    """Set size, set hash, band keys and signature of each text; texts without words have none."""
+    """Set size, set hash, band keys and signature (16 bits a hash) of each text; texts without words have none."""
     shingles, text = shingle_sets(block, how.shingle_words)
     sizes = np.bincount(text, minlength=len(block))
     filled = np.flatnonzero(sizes)
@@ -101,7 +103,7 @@ def _sketch(block: TextBlock, how: Similarity) -> list:
         keys = mix(keys * np.uint64(31) + signature[:, r:: how.rows][:, : how.bands] + np.uint64(1))
     keys = mix(keys + np.arange(how.bands, dtype=np.uint64)).view(np.int64)
     bands, signatures = [None] * len(block), [None] * len(block)
-    for i, k, s in zip(filled.tolist(), keys, signature, strict=True):
+    for i, k, s in zip(filled.tolist(), keys, signature.astype(np.uint16), strict=True):
         bands[i], signatures[i] = k, s.tobytes()
     return [sizes, set_hash.view(np.int64), bands, signatures]
 
@@ -147,7 +149,7 @@ def _similar_signatures(pairs: DataFrame, how: Similarity) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint32).reshape(-1, how.hashes)
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint16).reshape(-1, how.hashes)
                     for i in (2, 3))
             left = _chance(x, y, bounds)
             yield pa.RecordBatch.from_arrays([batch.column(i).take(pa.array(left)) for i in (0, 1)], names=["a", "b"])
@@ -163,8 +165,8 @@ def _full_sets(docs: DataFrame, ids: DataFrame, how: Similarity) -> DataFrame:
         cuts = np.searchsorted(text, np.arange(len(block) + 1))
         return [[found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]]
 
-    wanted = docs.join(ids.distinct(), "id", "left_semi").dropDuplicates(["id"])
-    return cut_lineage(append_columns(wanted, "text", [StructField("members", BinaryType())], sets, ["id"]), "shingle-sets")
+    made = append_columns(listed(docs, ids), "text", [StructField("members", BinaryType())], sets, ["id"])
+    return cut_lineage(made, "shingle-sets")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
@@ -189,34 +191,34 @@ def _likely(candidates: DataFrame, sketches: DataFrame, how: Similarity) -> Data
     return cut_lineage(_similar_signatures(signed, how), "likely-pairs")
 
 
-def _family_links(open_members: DataFrame, sketches: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
-    """Links between the components of one family; ``open_members`` has (family, id, component).
+def _compare_in_blocks(rows: DataFrame, how: Similarity) -> DataFrame:
+    """Alike pairs (a, b) of one ``team`` but different ``part``; ``rows`` has (team, id, part, signature, members).
 
-    A family is dealt into blocks of about ``BLOCK`` documents.  Every two
-    blocks meet in one task, which keeps only the links it confirms.
+    A team is dealt into blocks of about ``BLOCK`` documents, and every two
+    blocks meet in one task, which returns only the pairs it finds: by full
+    shingle sets, or by signatures alone where ``members`` is null.
     """
-    blocks = open_members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = open_members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    dealt = dealt.join(sketches, "id").join(_full_sets(docs, open_members.select("id"), how), "id")
+    counts = rows.groupBy("team").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = rows.join(counts, "team").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     meetings = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id",
-        "component", "signature", "members")
+        "team", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "part",
+        "signature", "members")
     bounds = least_matches(how)
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, component, block = (frame[c].to_numpy() for c in ("id", "component", "block"))
-        signs = np.frombuffer(b"".join(frame["signature"]), dtype=np.uint32).reshape(len(frame), -1)
-        sets = [np.frombuffer(x, dtype=np.uint64) for x in frame["members"]]
+        ids, part, block = (frame[c].to_numpy() for c in ("id", "part", "block"))
+        signs = np.frombuffer(b"".join(frame["signature"]), dtype=np.uint16).reshape(len(frame), -1)
+        sets = [None if x is None else np.frombuffer(x, dtype=np.uint64) for x in frame["members"]]
         within = frame["low"].iloc[0] == frame["high"].iloc[0]
         found = []
         for i in range(len(frame) - 1):
             j = np.arange(i + 1, len(frame))
-            j = j[(component[j] != component[i]) & (within | (block[j] != block[i]))]
+            j = j[(part[j] != part[i]) & (within | (block[j] != block[i]))]
             j = j[_chance(np.broadcast_to(signs[i], (len(j), signs.shape[1])), signs[j], bounds)]
-            found += [(ids[i], ids[k]) for k in j if _overlap_enough(sets[i], sets[k], how.percent)]
+            found += [(ids[i], ids[k]) for k in j if sets[i] is None or _overlap_enough(sets[i], sets[k], how.percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return cut_lineage(meetings.groupBy("family", "low", "high").applyInPandas(run, "a long, b long"), "family-links")
+    return meetings.groupBy("team", "low", "high").applyInPandas(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -238,14 +240,13 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key: str =
         F.min("id").alias("first"), F.count("*").alias("n")), "classes")
     # A class with one member needs no entry: its member stands for itself.
     copies = full.join(classes.where(F.col("n") > 1).select("set_hash", "n_shingles", "first"), ["set_hash", "n_shingles"])
-    same = copies.where(F.col("id") != F.col("first")).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    firsts = classes.select(F.col("first").alias("id"), "set_hash", "n_shingles")
-    leaders = full.join(firsts, ["id", "set_hash", "n_shingles"], "left_semi").dropDuplicates(["id", "set_hash"])
+    same = cut_lineage(copies.where(F.col("id") != F.col("first")).select(F.col("id").alias("a"), F.col("first").alias("b")), "copies")
+    leaders = listed(full, same.select(F.col("a").alias("id")), "left_anti")
 
     buckets = leaders.select("id", F.explode("bands").alias("band"))
-    hubs = buckets.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    members = cut_lineage(buckets.join(hubs.select("band", "hub"), "band"), "buckets")
-    sketches = leaders.select("id", "signature")
+    hubs = buckets.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.count("*").alias("size"))
+    members = cut_lineage(buckets.join(hubs.where("hub < last").select("band", "hub", "size"), "band"), "buckets")
+    sketches = cut_lineage(listed(leaders.select("id", "signature"), members.select("id")), "signatures")
     near = members.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     likely = _likely(near, sketches, how)
     links = cut_lineage(_confirmed(likely, source, how), "confirmed-pairs")
@@ -257,15 +258,23 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key: str =
         "family", F.col("node").alias("id"), F.coalesce("component", "node").alias("component"))
     parts = cut_lineage(parts, "families")
     is_open = parts.groupBy("family").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    inside = _family_links(parts.join(is_open.select("family"), "family", "left_semi"), sketches, source, how)
+    inside = parts.join(is_open.select("family"), "family", "left_semi").select(
+        F.col("family").alias("team"), "id", F.col("component").alias("part"))
+    inside = inside.join(sketches, "id").join(_full_sets(source, inside.select("id"), how), "id")
+    inside = cut_lineage(_compare_in_blocks(inside, how), "family-links")
 
-    placed = members.join(parts, "id", "left").select("band", "id", F.coalesce("family", "id").alias("family"))
+    # Documents of different families that share a bucket: few meet pair by pair, many in blocks.
+    placed = members.join(parts, "id", "left").select("band", "size", "id", F.coalesce("family", "id").alias("family"))
     split = placed.groupBy("band").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x < y")
     placed = cut_lineage(placed.join(split.select("band"), "band", "left_semi"), "split-buckets")
-    a, b = (placed.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "family")]) for s in "ab")
+    few = placed.where(F.col("size") <= FEW)
+    a, b = (few.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "family")]) for s in "ab")
     across = a.join(b, "band").where("id_a < id_b and family_a != family_b").select(
-        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
-    between = _confirmed(_likely(across, sketches, how), source, how)
+        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    crowd = placed.where(F.col("size") > FEW).select(F.col("band").alias("team"), "id", F.col("family").alias("part"))
+    crowd = crowd.join(sketches, "id").withColumn("members", F.lit(None).cast("binary"))
+    likely = _likely(across, sketches, how).union(_compare_in_blocks(crowd, how)).distinct()
+    between = _confirmed(cut_lineage(likely, "likely-pairs"), source, how)
 
     groups = components(links.union(inside).union(between).union(same))
     return sketched.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
@@ -276,7 +285,6 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), key: str =
 def keep_one_each(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """``docs`` with one document of each group; rows that repeat an id count once, rows without id all stay."""
     groups = near_duplicates(docs, how)
-    gone = cut_lineage(groups.where(~F.col("kept")).select("doc_id").distinct(), "duplicates")
     own_key = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    left = docs.join(gone, "doc_id", "left_anti").withColumn("__row", own_key)
+    left = listed(docs, groups.where(~F.col("kept")).select("doc_id"), "left_anti").withColumn("__row", own_key)
     return left.dropDuplicates(["doc_id", "__row"]).drop("__row")
