@@ -9,8 +9,6 @@ tells where.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,10 +19,6 @@ TOKEN = r"[^\s]{1,8}"
 _PLACES = (1 << 31) - 1
 
 
-def _rotated(c: Column, by: int) -> Column:
-    return F.shiftleft(c, by).bitwiseOR(F.shiftrightunsigned(c, 64 - by)) if by else c
-
-
 def _ahead(values: Column, by: int) -> Column:
     """The smaller of each value and the one ``by`` places on."""
     return F.transform(values, lambda x, i: F.least(x, F.get(values, i + by)))
@@ -35,13 +29,12 @@ def winnow(text: Column) -> Column:
 
     A text with fewer than ``GRAM`` tokens is one run.
     """
-    hashes = lambda tokens: F.transform(tokens, lambda t: F.xxhash64(t))
-    # A cyclic polynomial: each hash follows from the one before by a rotation and two exclusive ors.
-    gram = lambda h, i: reduce(Column.bitwiseXOR, [
-        _rotated(F.coalesce(F.get(h, i + k), F.lit(k)), 7 * (GRAM - 1 - k)) for k in range(GRAM)])
-    entry = lambda h, i: F.shiftleft(F.shiftrightunsigned(gram(h, i), 32), 31).bitwiseOR(F.lit(_PLACES) - i)
-    grams = lambda h: F.when(F.size(h) > 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(h) - GRAM, F.lit(0))), lambda i: entry(h, i))).otherwise(F.array().cast("array<long>"))
+    # Runs are hashed from their halves, which the runs around them share.
+    halves = lambda tokens: F.transform(tokens, lambda t, i: F.xxhash64(t, F.get(tokens, i + 1)))
+    entry = lambda h, i: F.shiftleft(F.shiftrightunsigned(h, 32), 31).bitwiseOR(F.lit(_PLACES) - i)
+    runs = lambda pairs: F.transform(
+        F.slice(pairs, 1, F.greatest(F.size(pairs) - (GRAM - 1), F.lit(1))),
+        lambda p, i: entry(F.xxhash64(p, F.get(pairs, i + GRAM // 2)), i))
 
     def least_in_windows(entries: Column) -> Column:
         found, width = entries, 1
@@ -53,7 +46,7 @@ def winnow(text: Column) -> Column:
         return F.array_distinct(F.slice(found, 1, whole))
 
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
-    return _let(_let(hashes(tokens), grams), least_in_windows)
+    return _let(_let(_let(tokens, halves), runs), least_in_windows)
 
 
 def _let(value: Column, use) -> Column:
@@ -62,7 +55,8 @@ def _let(value: Column, use) -> Column:
 
 
 def hashes_of(entries: Column) -> Column:
-    return F.array_distinct(F.transform(entries, lambda e: F.shiftrightunsigned(e, 31)))
+    """The distinct hashes of a fingerprint, as an array of 32-bit integers."""
+    return F.array_distinct(F.transform(entries, lambda e: (F.shiftrightunsigned(e, 31) - (1 << 31)).cast("int")))
 
 
 def as_text(entries: Column) -> Column:
@@ -73,11 +67,11 @@ def as_text(entries: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared part of two fingerprints' hashes, 0 to 1; two empty ones are alike."""
+    """Shared part of two sets of hashes, as from ``hashes_of``, 0 to 1; two empty ones are alike."""
     def share(pair: Column) -> Column:
         x, y = pair["x"], pair["y"]
         both = F.size(F.array_intersect(x, y))
         either = F.size(x) + F.size(y) - both
         return F.when(either > 0, both / either).otherwise(F.lit(1.0))
 
-    return _let(F.struct(hashes_of(a).alias("x"), hashes_of(b).alias("y")), share)
+    return _let(F.struct(a.alias("x"), b.alias("y")), share)
