@@ -9,6 +9,8 @@ tells where.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ TOKEN = r"[^\s]{1,8}"
 _PLACES = (1 << 31) - 1
 
 
-def _ahead(values: Column, by: int) -> Column:
-    """The smaller of each value and the one ``by`` places on."""
-    return F.transform(values, lambda x, i: F.least(x, F.get(values, i + by)))
+def _ahead(by: int) -> Callable[[Column], Column]:
+    """For an array: the smaller of each value and the one ``by`` places on."""
+    return lambda values: F.transform(values, lambda x, i: F.least(x, F.get(values, i + by)))
 
 
 def winnow(text: Column) -> Column:
@@ -40,7 +42,7 @@ def winnow(text: Column) -> Column:
         found, width = entries, 1
         while width < WINDOW:
             step = min(width, WINDOW - width)
-            found = _let(found, lambda x, s=step: _ahead(x, s))
+            found = _let(found, _ahead(step))
             width += step
         whole = F.greatest(F.size(entries) - (WINDOW - 1), F.lit(1))
         return F.array_distinct(F.slice(found, 1, whole))
@@ -49,7 +51,7 @@ def winnow(text: Column) -> Column:
     return _let(_let(_let(tokens, halves), runs), least_in_windows)
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
@@ -60,10 +62,8 @@ def hashes_of(entries: Column) -> Column:
 
 
 def as_text(entries: Column) -> Column:
-    """The fingerprint in writing: each kept hash in hexadecimal, and the token where it starts."""
-    place = lambda e: F.lit(_PLACES) - e.bitwiseAND(F.lit(_PLACES))
-    return F.array_join(F.transform(entries, lambda e: F.concat_ws(
-        "@", F.lower(F.hex(F.shiftrightunsigned(e, 31))), place(e).cast("string"))), " ")
+    """The fingerprint in writing: its entries in hexadecimal, hash before position."""
+    return F.array_join(F.transform(entries, F.hex), " ")
 
 
 def likeness(a: Column, b: Column) -> Column:
