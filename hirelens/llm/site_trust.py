@@ -53,14 +53,17 @@ def _site_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def site_links(pages: DataFrame) -> DataFrame:
-    """(from_host, to_host, weight): links between different hosts, and from each host to the domain above it and back."""
+    """(from_host, to_host, weight): links between different hosts, and from each host to the domain above it and back.
+
+    Top-level domains are left out: sharing one says nothing about a site.
+    """
     linked = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("to")).select(
         F.col("host").alias("from_host"), _lower("to").alias("to_host"))
     counted = linked.where("from_host != to_host and from_host != ''").groupBy("from_host", "to_host").agg(
         F.count("*").cast("double").alias("weight"))
     names = counted.select(F.explode(F.array("from_host", "to_host")).alias("host")).union(
         pages.where("host != ''").select("host")).distinct()
-    chain = names.select(F.explode(_domains(F.col("host"))).alias("low")).distinct().where(F.contains("low", F.lit("."))).select(
+    chain = names.select(F.explode(_domains(F.col("host"))).alias("low")).distinct().where(F.size(F.split("low", r"\.")) > 2).select(
         "low", F.expr("substring(low, instr(low, '.') + 1)").alias("high"))
     kinship = chain.select(F.explode(F.array(
         F.struct(F.col("low").alias("from_host"), F.col("high").alias("to_host")),
