@@ -8,6 +8,9 @@ third of all rows only ships k rows per task.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,13 +161,27 @@ def decode_recs(index_recs: DataFrame, dictionary: DataFrame, owner: str = "user
     return rows.join(names, owner).select(owner, "rank", "idx", "value", "names")
 
 
+@F.pandas_udf("boolean")
+def _is_pattern(texts: pd.Series) -> pd.Series:
+    """Whether each text is a valid regular expression."""
+
+    def valid(text: str) -> bool:
+        try:
+            re.compile(text)
+        except re.error:
+            return False
+        return True
+
+    return texts.map(valid)
+
+
 def content_group_recs(events: DataFrame, postings: DataFrame, n: int = 3, max_groups: int = 100_000) -> DataFrame:
     """Postings of the same title group as the user's last job, or of other groups after a negative event.
 
     The group is the second ``_``-separated piece of the last event's title
     copy.  After ``ignore`` or ``hated`` the candidates are titles that do
-    *not* contain the group (as a case-sensitive regular expression),
-    otherwise titles that do.  Each distinct (group, sign) is matched against
+    *not* contain the group (as a case-sensitive regular expression, or as
+    plain text where it is no valid one), otherwise titles that do.  Each distinct (group, sign) is matched against
     the catalog once; the distinct groups are counted first and only
     broadcast when at most ``max_groups`` exist.
     """
@@ -174,12 +191,13 @@ def content_group_recs(events: DataFrame, postings: DataFrame, n: int = 3, max_g
         "user_id", parts[1].alias("grp"),
         F.coalesce(F.col("behavior").isin("ignore", "hated"), F.lit(False)).alias("negative"),
     )
-    groups = users.select("grp", "negative").distinct()
+    groups = users.select("grp", "negative").distinct().withColumn(
+        "pattern", F.when(_is_pattern("grp"), F.col("grp")).otherwise(F.concat(F.lit(r"\Q"), "grp", F.lit(r"\E"))))
     n_groups = groups.count()
     if n_groups > max_groups:
         raise ValueError(f"{n_groups} distinct title groups exceed the broadcast bound {max_groups}")
     cand = postings.select("job_id", "title")
-    matches = F.regexp_like(cand["title"], groups["grp"])
+    matches = F.regexp_like(cand["title"], groups["pattern"])
     cond = F.when(groups["negative"], ~matches).otherwise(matches)
     joined = cand.join(F.broadcast(groups), cond)
     w = Window.partitionBy("grp", "negative").orderBy("job_id")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.ratings import rating
 from hirelens.operators.profiles import fold_profile, facet_rows
-from hirelens.streaming.runner import SnapshotTable, one_attempt_per_batch, read_stream, run_available, write_attempt
+from hirelens.streaming.runner import SnapshotTable, read_attempts, read_stream, run_available, write_attempt
 
 EVENT_POST_SCHEMA = "post_id long, received_at timestamp_ntz, body string"
 INTERACTION_SCHEMA = (
@@ -106,17 +106,19 @@ def ingest_event_posts(spark: SparkSession, source: str, log_root: str, quaranti
     posts = read_stream(spark, source, EVENT_POST_SCHEMA, max_files).dropDuplicates(["post_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         valid, bad = validate_posts(batch)
         # A new attempt folder per batch; readers keep one attempt of each batch.
         write_attempt(valid, log_root, batch_id)
         write_attempt(bad, quarantine_root, batch_id)
+        batch.unpersist()
 
     run_available(posts, on_batch, checkpoint)
 
 
 def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batches of an append-only log written by ``ingest_event_posts``."""
-    df = one_attempt_per_batch(spark.read.parquet(root))
+    df = read_attempts(spark, root)
     return df.select(*[c.split(" ")[0] for c in schema.split(", ")])
 
 
@@ -176,7 +178,7 @@ def stream_short_term_profile(spark: SparkSession, source: str, postings: DataFr
     facets = postings.select("job_id", *[F.col(f) for f in PROFILE_FACETS if f != "title"], "title")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
+        spark_ = batch.persist().sparkSession
         touched = batch.select("user_id").distinct()
         before = held.before(spark_, batch_id)
         candidates = before.join(touched, "user_id", "left_semi").unionByName(batch.select("user_id", "seq", "job_id", "rating"))
@@ -188,7 +190,8 @@ def stream_short_term_profile(spark: SparkSession, source: str, postings: DataFr
         fresh = fresh.withColumn("pos", F.row_number().over(w))
         rows = facet_rows(fresh.join(facets, "job_id"), PROFILE_FACETS, ["user_id", "pos", "rating"])
         rows = rows.where(F.col("value").isNotNull())
-        profile.merge(batch_id, fold_profile(rows).select("user_id", "facet", "value", "score", "n"), ["user_id"])
+        profile.merge(batch_id, fold_profile(rows).select("user_id", "facet", "value", "score", "n"), ["user_id"], touched)
+        batch.unpersist()
 
     run_available(rated, on_batch, checkpoint)
     return profile

@@ -50,19 +50,28 @@ def run_available(
     query.awaitTermination()
 
 
-def one_attempt_per_batch(df: DataFrame) -> DataFrame:
-    """Keep one attempt of every batch of a table written as ``batch=<id>/attempt=<token>`` folders.
+def finished_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """(batch, attempt): one finished attempt of every batch written under ``root``.
 
-    A batch replayed after a restart writes a second, identical attempt
-    instead of replacing the first; any complete attempt is the batch.
+    An attempt is finished once its record exists, which is written last.  A
+    batch replayed after a restart writes a second, identical attempt instead
+    of replacing the first; any finished one is the batch.
     """
-    chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return df.join(chosen, ["batch", "attempt"], "left_semi")
+    records = spark.read.schema("attempt string, batch int").parquet(f"{root.rstrip('/')}.finished")
+    return records.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+
+def read_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of one finished attempt of every batch; what a cut-off attempt left behind is ignored."""
+    return spark.read.parquet(root).join(finished_attempts(spark, root), ["batch", "attempt"], "left_semi")
 
 
 def write_attempt(df: DataFrame, root: str, batch_id: int) -> None:
     """Write ``df`` as a new attempt of batch ``batch_id`` under ``root``; nothing existing is replaced."""
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
+    root, attempt = root.rstrip("/"), f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/attempt={attempt}")
+    record = df.sparkSession.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+    record.write.mode("errorifexists").parquet(f"{root}.finished/batch={batch_id}/record={attempt}")
 
 
 class SnapshotTable:
@@ -77,7 +86,7 @@ class SnapshotTable:
 
     def _read(self, spark: SparkSession, batch_id: int) -> DataFrame:
         df = spark.read.parquet(self.path(batch_id))
-        first = df.agg(F.min("attempt")).first()[0]
+        first = finished_attempts(spark, self.root).where(F.col("batch") == batch_id).first()["attempt"]
         return df.where(F.col("attempt") == F.lit(first)).select(*self.schema.fieldNames())
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -89,16 +98,18 @@ class SnapshotTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_attempt(df.select(*self.schema.fieldNames()), self.root, batch_id)
 
-    def merge(self, batch_id: int, updates: DataFrame, key: list[str]) -> None:
-        """Replace the rows of updated keys and keep every other row."""
+    def merge(self, batch_id: int, updates: DataFrame, key: list[str], touched: DataFrame | None = None) -> None:
+        """Replace the rows of updated keys and keep every other row.
+
+        ``touched`` lists the keys to replace, where some may have no rows left.
+        """
         prev = self.before(updates.sparkSession, batch_id)
-        kept = prev.join(updates.select(*key).distinct(), key, "left_anti")
+        kept = prev.join((updates if touched is None else touched).select(*key).distinct(), key, "left_anti")
         self.write(kept.unionByName(updates.select(*self.schema.fieldNames())), batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The snapshot of the newest batch."""
-        batches = spark.read.parquet(self.root).select("batch").distinct()
-        newest = batches.agg(F.max("batch")).first()[0]
+        newest = finished_attempts(spark, self.root).agg(F.max("batch")).first()[0]
         if newest is None:
             return spark.createDataFrame([], self.schema)
         return self._read(spark, newest)

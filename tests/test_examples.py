@@ -70,3 +70,11 @@ def test_index_words_split_punctuation(spark):
     terms = {(r.field, r.term) for r in build_search_index(cat).collect()}
     assert terms == {("title", "Node"), ("title", "js"), ("title", "Dev"), ("title", "Đà"), ("title", "Nẵng"),
                      ("skill", "Spark")}
+
+
+def test_title_group_that_is_no_pattern_counts_as_text(spark):
+    from hirelens.operators.recs import content_group_recs
+
+    events = spark.createDataFrame([("u", 1, 1, "x_(dev_1", "view")], "user_id string, seq long, job_id long, job string, behavior string")
+    postings = spark.createDataFrame([(1, "x_(dev_1"), (2, "dev"), (3, "a (dev")], "job_id long, title string")
+    assert [r.job_id for r in content_group_recs(events, postings).orderBy("rank").collect()] == [1, 3]

@@ -114,3 +114,13 @@ def test_replayed_batch_is_read_once(spark, folders):
     table.merge(1, spark.createDataFrame([("b", 3)], "k string, v long"), ["k"])
     assert sorted(map(tuple, table.current(spark).collect())) == [("a", 1), ("b", 3)]
     assert sorted(map(tuple, table.before(spark, 1).collect())) == [("a", 1), ("b", 2)]
+
+
+def test_unfinished_attempt_is_ignored(spark, tmp_path):
+    from hirelens.streaming.runner import SnapshotTable
+
+    table = SnapshotTable(str(tmp_path / "t"), "k string, v long")
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"), 0)
+    cut_off = spark.createDataFrame([("a", 1)], "k string, v long")
+    cut_off.write.parquet(str(tmp_path / "t" / "batch=0" / "attempt=a0"))
+    assert table.current(spark).count() == 2
