@@ -13,6 +13,7 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from hirelens.functions.ratings import rating
 from hirelens.functions.scoring import scale_into_five
@@ -161,7 +162,7 @@ def decode_recs(index_recs: DataFrame, dictionary: DataFrame, owner: str = "user
     return rows.join(names, owner).select(owner, "rank", "idx", "value", "names")
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _is_pattern(texts: pd.Series) -> pd.Series:
     """Whether each text is a valid regular expression."""
 
