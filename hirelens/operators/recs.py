@@ -55,7 +55,7 @@ def user_job_pairs(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("job_id").isNotNull()).select("user_id", "job_id").distinct()
 
 
-def co_touch_item_recs(events: DataFrame, k: int = 20, heavy_jobs: int = 100, max_heavy: int = 1024) -> DataFrame:
+def co_touch_item_recs(events: DataFrame, k: int = 20, heavy_jobs: int = 100, columns: int = 2048) -> DataFrame:
     """Per job a, the k jobs b sharing most distinct users with it (a itself included), scored into (0, 5].
 
     shared(a, b) counts users who touched both.  Users are split by the size
@@ -63,10 +63,10 @@ def co_touch_item_recs(events: DataFrame, k: int = 20, heavy_jobs: int = 100, ma
 
     * a light user (at most ``heavy_jobs`` jobs) adds one row per pair of
       its jobs to a self-join, so no user emits more than heavy_jobs^2 rows;
-    * heavy users (the largest ``max_heavy`` sets above that size) are
-      numbered 0..h-1, and each job gets an h-wide membership vector; their
-      contribution to shared(a, b) is the dot product of the two vectors,
-      so the heavy part never enumerates pairs.
+    * all other users are heavy and numbered, and each job lists the numbers
+      of its heavy users; their contribution to shared(a, b) is the dot
+      product of two such membership vectors, which the kernel sums over
+      ``columns`` users at a time, so the heavy part never enumerates pairs.
 
     The exact top k of light + heavy is among a's light pairs and the top k
     of the heavy dot product alone (ties by smaller job_id), which the
@@ -77,23 +77,20 @@ def co_touch_item_recs(events: DataFrame, k: int = 20, heavy_jobs: int = 100, ma
 
     pairs = user_job_pairs(events)
     degree = pairs.groupBy("user_id").agg(F.count("*").alias("deg"))
-    heavy = degree.where(F.col("deg") > F.lit(heavy_jobs)).orderBy(F.col("deg").desc(), F.col("user_id")).limit(max_heavy)
-    heavy = dense_index(heavy, [], [F.col("deg").desc(), F.col("user_id").asc()], idx="h")
-    h = heavy.count()
+    heavy = dense_index(degree.where(F.col("deg") > F.lit(heavy_jobs)), [], [F.col("deg").desc(), F.col("user_id").asc()],
+                        idx="h")
     light = pairs.join(heavy.select("user_id"), "user_id", "left_anti")
     a = light.select("user_id", F.col("job_id").alias("job_a"))
     b = light.select("user_id", F.col("job_id").alias("job_b"))
     light_shared = a.join(b, "user_id").groupBy("job_a", "job_b").agg(F.count("*").alias("light"))
-    if h == 0:
+    if heavy.isEmpty():
         shared = light_shared.select("job_a", "job_b", F.col("light").alias("shared"))
     else:
         members = pairs.join(heavy.select("user_id", "h"), "user_id").groupBy("job_id").agg(
             F.collect_list("h").alias("hs"))
-        vectors = members.select("job_id", F.transform(
-            F.sequence(F.lit(0), F.lit(h - 1)),
-            lambda i: F.when(F.array_contains("hs", i), F.lit(1.0)).otherwise(F.lit(0.0))).alias("vector"))
-        by_heavy = top_k_dot(vectors, vectors.withColumnRenamed("job_id", "job_b"), k, "job_id", "job_b").select(
-            F.col("job_id").alias("job_a"), "job_b")
+        vectors = members.select("job_id", "hs", F.array_repeat(F.lit(1.0), F.size("hs")).alias("vector"))
+        by_heavy = top_k_dot(vectors, vectors.withColumnRenamed("job_id", "job_b"), k, "job_id", "job_b", at="hs",
+                             columns=columns).select(F.col("job_id").alias("job_a"), "job_b")
         cands = light_shared.select("job_a", "job_b").unionByName(by_heavy).distinct()
         ma = members.select(F.col("job_id").alias("job_a"), F.col("hs").alias("ha"))
         mb = members.select(F.col("job_id").alias("job_b"), F.col("hs").alias("hb"))

@@ -105,28 +105,75 @@ def mean_vectors(rows: DataFrame, owner: str, vectors: DataFrame, key: str = "jo
 
 # ---------------------------------------------------------------- exact top-k
 
-def _blocks(df: DataFrame, id_col: str, block_rows: int) -> tuple[DataFrame, int]:
-    """Materialise ``df`` once (it is read by a count and again by every block pair) and assign blocks."""
+BLOCK_ROWS = 4096
+BLOCK_ENTRIES = 1 << 23
+COLUMNS = 2048
+
+
+def _side(df: DataFrame, id_col: str, vec: str, at: str | None, out: str, block_rows: int) -> tuple[DataFrame, int]:
+    """One side's (id, positions, values), materialised once and cut into blocks of bounded rows and values."""
+    positions = F.col(at).cast("array<long>") if at else F.lit(None).cast("array<long>")
+    df = df.select(F.col(id_col).alias(out), positions.alias("_at"), F.col(vec).alias("_v"))
     df = cut_lineage(df, "retrieval-side")
-    n = df.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    return df.withColumn("_blk", F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")), blocks
+    n, values = df.agg(F.count("*"), F.coalesce(F.sum(F.size("_v")), F.lit(0))).first()
+    blocks = max(1, math.ceil(n / block_rows), math.ceil(values / BLOCK_ENTRIES))
+    return df.withColumn("_blk", F.pmod(F.xxhash64(out), F.lit(blocks)).cast("int")), blocks
+
+
+def _meetings(queries: DataFrame, candidates: DataFrame, query_id: str, cand_id: str, vec: str, at: str | None,
+              block_rows: int) -> tuple:
+    """Both sides grouped so that each query block meets each candidate block once."""
+    q, nq = _side(queries, query_id, vec, at, "_q", block_rows)
+    c, nc = _side(candidates, cand_id, vec, at, "_c", block_rows)
+    q = q.select("_q", "_at", "_v", F.col("_blk").alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cb"))
+    c = c.select("_c", "_at", "_v", F.col("_blk").alias("cb"), F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qb"))
+    return q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
+
+
+def _entries(side: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position and value of every entry, ordered by position."""
+    row = np.repeat(np.arange(len(side)), [len(x) for x in side["_at"]])
+    at, value = np.concatenate(side["_at"].to_numpy()), np.concatenate(side["_v"].to_numpy())
+    order = np.argsort(at, kind="stable")
+    return row[order], at[order], value[order]
+
+
+def _filled(entries: tuple[np.ndarray, np.ndarray, np.ndarray], columns: np.ndarray, rows: int) -> np.ndarray:
+    row, at, value = entries
+    part = slice(np.searchsorted(at, columns[0]), np.searchsorted(at, columns[-1], side="right"))
+    column = np.searchsorted(columns, at[part])
+    known = columns[column] == at[part]
+    out = np.zeros((rows, len(columns)))
+    out[row[part][known], column[known]] = value[part][known]
+    return out
+
+
+def _products(q: pd.DataFrame, c: pd.DataFrame, sparse: bool, columns: int) -> np.ndarray:
+    """Dot product of every query with every candidate; sparse vectors are filled in ``columns`` positions at a time."""
+    if not sparse:
+        return np.stack(q["_v"].to_numpy()).astype(np.float64) @ np.stack(c["_v"].to_numpy()).astype(np.float64).T
+    ours, theirs = _entries(q), _entries(c)
+    shared = np.intersect1d(ours[1], theirs[1])
+    total = np.zeros((len(q), len(c)))
+    for lo in range(0, len(shared), columns):
+        part = shared[lo: lo + columns]
+        total += _filled(ours, part, len(q)) @ _filled(theirs, part, len(c)).T
+    return total
 
 
 def top_k_dot(
     queries: DataFrame, candidates: DataFrame, k: int, query_id: str, cand_id: str,
-    vec: str = "vector", block_rows: int = 4096,
+    vec: str = "vector", at: str | None = None, block_rows: int = BLOCK_ROWS, columns: int = COLUMNS,
 ) -> DataFrame:
     """(query_id, rank, cand_id, raw): the k candidates of largest dot product per query.
 
     Ties go to the smaller candidate id.  Ids must be of an orderable type;
     the candidate id column is returned with the name ``cand_id``.
+
+    With ``at``, vectors are sparse: column ``at`` lists each value's
+    position, of which there may be any number, and only positive products
+    are returned.
     """
-    q, nq = _blocks(queries.select(F.col(query_id).alias("_q"), F.col(vec).alias("_v")), "_q", block_rows)
-    c, nc = _blocks(candidates.select(F.col(cand_id).alias("_c"), F.col(vec).alias("_v")), "_c", block_rows)
-    # Each query block meets each candidate block once: replicate by the other side's block count.
-    q = q.select("_q", "_v", F.col("_blk").alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cb"))
-    c = c.select("_c", "_v", F.col("_blk").alias("cb"), F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qb"))
     q_type = dict(queries.dtypes)[query_id]
     c_type = dict(candidates.dtypes)[cand_id]
 
@@ -134,23 +181,23 @@ def top_k_dot(
         if len(qdf) == 0 or len(cdf) == 0:
             return pd.DataFrame({"_q": qdf["_q"].iloc[:0].to_numpy(), "_c": cdf["_c"].iloc[:0].to_numpy(),
                                  "raw": np.zeros(0)})
+        cdf = cdf.iloc[np.argsort(cdf["_c"].to_numpy(), kind="stable")]
         ids = cdf["_c"].to_numpy()
-        by_id = np.argsort(ids, kind="stable")
-        ids = ids[by_id]
-        cm = np.stack(cdf["_v"].to_numpy()).astype(np.float64)[by_id]
-        qm = np.stack(qdf["_v"].to_numpy()).astype(np.float64)
-        scores = qm @ cm.T
+        scores = _products(qdf, cdf, at is not None, columns)
         kk = min(k, len(ids))
         # Everything at or above each row's k-th largest score, then (row, -score, id) order.
         threshold = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
-        rows, cols = np.nonzero(scores >= threshold[:, None])
+        wanted = scores >= threshold[:, None]
+        if at is not None:
+            wanted &= scores > 0
+        rows, cols = np.nonzero(wanted)
         vals = scores[rows, cols]
         order = np.lexsort((cols, -vals, rows))
         rows, cols, vals = rows[order], cols[order], vals[order]
         keep = (np.arange(len(rows)) - np.searchsorted(rows, rows, side="left")) < kk
         return pd.DataFrame({"_q": qdf["_q"].to_numpy()[rows[keep]], "_c": ids[cols[keep]], "raw": vals[keep]})
 
-    per_block = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
+    per_block = _meetings(queries, candidates, query_id, cand_id, vec, at, block_rows).applyInPandas(
         best, f"_q {q_type}, _c {c_type}, raw double")
     w = Window.partitionBy("_q").orderBy(F.col("raw").desc(), F.col("_c").asc())
     ranked = per_block.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(k))
@@ -159,33 +206,27 @@ def top_k_dot(
 
 def positive_dots(
     queries: DataFrame, candidates: DataFrame, query_id: str, cand_id: str,
-    vec: str = "vector", block_rows: int = 4096,
+    vec: str = "vector", at: str | None = None, block_rows: int = BLOCK_ROWS, columns: int = COLUMNS,
 ) -> DataFrame:
     """(query_id, cand_id, dot): every pair with a positive dot product.
 
-    Same blocking as ``top_k_dot``; each block pair emits only its nonzero
-    products, so the rows sent on are the answer itself.
+    Same blocks and same sparse vectors as ``top_k_dot``; each block pair
+    emits only its positive products, so the rows sent on are the answer itself.
     """
-    q, nq = _blocks(queries.select(F.col(query_id).alias("_q"), F.col(vec).alias("_v")), "_q", block_rows)
-    c, nc = _blocks(candidates.select(F.col(cand_id).alias("_c"), F.col(vec).alias("_v")), "_c", block_rows)
-    q = q.select("_q", "_v", F.col("_blk").alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cb"))
-    c = c.select("_c", "_v", F.col("_blk").alias("cb"), F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qb"))
     q_type = dict(queries.dtypes)[query_id]
     c_type = dict(candidates.dtypes)[cand_id]
 
-    def nonzero(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+    def positive(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(cdf) == 0:
             return pd.DataFrame({"_q": qdf["_q"].iloc[:0].to_numpy(), "_c": cdf["_c"].iloc[:0].to_numpy(),
                                  "dot": np.zeros(0)})
-        qm = np.stack(qdf["_v"].to_numpy()).astype(np.float64)
-        cm = np.stack(cdf["_v"].to_numpy()).astype(np.float64)
-        scores = qm @ cm.T
+        scores = _products(qdf, cdf, at is not None, columns)
         rows, cols = np.nonzero(scores > 0)
         return pd.DataFrame({"_q": qdf["_q"].to_numpy()[rows], "_c": cdf["_c"].to_numpy()[cols],
                              "dot": scores[rows, cols]})
 
-    out = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
-        nonzero, f"_q {q_type}, _c {c_type}, dot double")
+    out = _meetings(queries, candidates, query_id, cand_id, vec, at, block_rows).applyInPandas(
+        positive, f"_q {q_type}, _c {c_type}, dot double")
     return out.select(F.col("_q").alias(query_id), F.col("_c").alias(cand_id), "dot")
 
 

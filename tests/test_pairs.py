@@ -3,7 +3,7 @@
 import random
 from datetime import datetime
 
-from pyspark.sql import functions as F
+import pytest
 
 from hirelens.operators.pairs import co_viewers
 from hirelens.operators.recs import co_touch_item_recs
@@ -35,21 +35,23 @@ def _sets(rows):
     return by_user
 
 
-def test_co_viewers_matches_brute_force(spark):
+@pytest.mark.parametrize("columns", [2048, 2])
+def test_co_viewers_matches_brute_force(spark, columns):
     events, rows = _events(spark)
     by_user = _sets(rows)
     targets = spark.createDataFrame([("u0",), ("u5",), ("nobody",)], "target string")
-    got = {(r.target, r.co_user): r.shared for r in co_viewers(events, targets, hot_users=5).collect()}
+    got = {(r.target, r.co_user): r.shared for r in co_viewers(events, targets, hot_users=3, columns=columns).collect()}
     want = {(t, c): len(by_user[t] & js) for t in ("u0", "u5") for c, js in by_user.items() if by_user[t] & js}
     assert got == want
 
 
-def test_co_touch_matches_brute_force(spark):
+@pytest.mark.parametrize("columns", [2048, 2])
+def test_co_touch_matches_brute_force(spark, columns):
     events, rows = _events(spark)
     by_user = _sets(rows)
     jobs = sorted({j for js in by_user.values() for j in js})
     got = {(r.job_id, r.rank): (r.similar_job_id, r.shared)
-           for r in co_touch_item_recs(events, k=4, heavy_jobs=5).collect()}
+           for r in co_touch_item_recs(events, k=4, heavy_jobs=3, columns=columns).collect()}
     want = {}
     for a in jobs:
         shared = {b: sum(1 for js in by_user.values() if a in js and b in js) for b in jobs}

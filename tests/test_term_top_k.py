@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
+
 from hirelens.operators.search import weighted_term_top_k
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("columns", [2048, 2])
+def test_matches_brute_force(spark, columns):
     rng = random.Random(7)
     # Made-up postings: terms t0..t2 are in most docs (common), the rest are rare.
     docs = {d: {f"t{i}" for i in range(12) if (i < 3 and rng.random() < 0.8) or rng.random() < 0.15}
@@ -20,7 +23,7 @@ def test_matches_brute_force(spark):
     ddf = spark.createDataFrame(doc_rows, "term string, doc long, v double")
     k = 5
     got = {(r.owner, r.rank): (r.doc, r.score)
-           for r in weighted_term_top_k(qdf, ddf, k, "owner", "doc", common_docs=10).collect()}
+           for r in weighted_term_top_k(qdf, ddf, k, "owner", "doc", common_docs=10, columns=columns).collect()}
     value = {(t, d): v for t, d, v in doc_rows}
     want = {}
     for q, terms in queries.items():
