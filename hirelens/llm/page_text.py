@@ -108,6 +108,9 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+HOST_SHARES = 64
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
     """(host, path, n_pages, importance): the merged element paths of each host's pages.
 
@@ -155,8 +158,11 @@ def main_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int
     located = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
     noise = style_tree(located.select("host", "html")).where(
         (F.col("importance") < least_importance) & (F.col("n_pages") >= least_pages))
-    noise = noise.groupBy("host").agg(F.collect_set("path").alias("noise"))
-    joined = located.join(noise, "host", "left").select("page_id", "url", "html", "noise")
+    # Every share of a host's pages gets its own copy of the host's paths, so a large host is spread over many tasks.
+    noise = noise.groupBy("host").agg(F.collect_set("path").alias("noise")).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    shared = located.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int"))
+    joined = shared.join(noise, ["host", "share"], "left").select("page_id", "url", "html", "noise")
     schema = StructType([pages.schema["page_id"], pages.schema["url"], StructField("text", StringType())])
 
     def extract(page: str, noisy: set[str]) -> str:
