@@ -8,6 +8,7 @@ matter little, and those whose element or class says menu, advert and the like.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -111,14 +112,19 @@ def blocks(page: str) -> list[Block]:
 HOST_SHARES = 64
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
     """(host, path, n_pages, importance): the merged element paths of each host's pages.
 
-    ``pages`` has (host, html).  Content importance is one minus the mean
-    normalised entropy of a text over the host's pages: 0 if every page has
-    the same text there, 1 if none repeats.  Presentation importance is the
-    normalised entropy of how many blocks the path has on a page.  The
-    larger of the two counts.
+    ``pages`` has (host, html).  Pages of a host with the same text count as
+    one, so an article under many addresses does not look like what a site
+    repeats.  Content importance is one minus the mean normalised entropy of a
+    text over the host's pages: 0 if every page has the same text there, 1 if
+    none repeats.  Presentation importance is the normalised entropy of how
+    many blocks the path has on a page.  The larger of the two counts.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,12 +135,17 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 for b in blocks(page):
                     if not b.noise and (text := b.text):
                         seen.setdefault(b.path, []).append(text)
-                rows += [(host, path, t, len(texts)) for path, texts in seen.items() for t in set(texts)]
-            yield pd.DataFrame(rows, columns=["host", "path", "text", "size"])
-
-    parts = pages.mapInPandas(run, "host string, path string, text string, size int")
-    parts = parts.select("host", "path", F.xxhash64("text").alias("text"), "size")
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
+                content = _hash(" ".join(sorted(t for texts in seen.values() for t in texts)))
+                parts = [(path, _hash(t), len(texts)) for path, texts in seen.items() for t in sorted(set(texts))]
+                rows.append((host, content, *([p[k] for p in parts] for k in range(3))))
+            yield pd.DataFrame(rows, columns=["host", "content", "path", "text", "size"])
+
+    read = pages.mapInPandas(run, "host string, content long, path array<string>, text array<long>, size array<int>")
+    distinct = read.groupBy("host", "content").agg(F.min(F.struct("path", "text", "size")).alias("page"))
+    parts = distinct.select("host", F.posexplode_outer(F.arrays_zip("page.path", "page.text", "page.size")).alias("at", "part"))
+    parts = parts.select("host", "at", "part.path", "part.text", "part.size")
+    sizes = parts.where("coalesce(at, 0) = 0").groupBy("host").agg(F.count("*").alias("all_pages"))
+    parts = parts.where("at is not null")
     log_all = F.log(F.greatest(F.col("all_pages"), F.lit(2)))
     by_text = parts.groupBy("host", "path", "text").agg(F.count("*").alias("n")).groupBy("host", "path").agg(
         F.sum(F.log("n")).alias("entropy"), F.count("*").alias("texts"), F.max("n").alias("n_pages"))
@@ -150,10 +161,10 @@ def main_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int
     """(page_id, url, text) of every page: its blocks joined by single spaces.
 
     A path is cut from a host's pages if its importance is below
-    ``least_importance`` and one of its texts stands on ``least_pages`` pages
-    or more.  A page with an article or main element keeps only what lies in
-    it.  White space inside a block becomes one space.  A null page gives an
-    empty text; repeated rows are handled each.
+    ``least_importance`` and one of its texts stands on ``least_pages``
+    different pages or more.  A page with an article or main element keeps
+    only what lies in it.  White space inside a block becomes one space.  A
+    null page gives an empty text; repeated rows are handled each.
     """
     located = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
     noise = style_tree(located.select("host", "html")).where(

@@ -219,6 +219,18 @@ def test_page_text(spark):
     assert text[3] == "" and text[12] == "Own text 12"
 
 
+def test_copies_of_an_article_are_no_boilerplate(spark):
+    page = "<body id=p><div>Site name</div><{0}><p>First of {1}</p><p>Second of {1}</p></{0}><script>{2}</script>"
+    rows = [(i, f"http://one.com/{i}", page.format("article", "one", i)) for i in range(12)]
+    rows += [(i, f"http://two.com/{i}", page.format("section", "ab"[i % 2], i)) for i in range(100, 200)]
+    rows += [(i, f"http://many.com/{i}", page.format("section", i // 2, i)) for i in range(200, 240)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).toPandas()
+    text = dict(zip(found.page_id, found.text))
+    assert {text[i] for i in range(12)} == {"First of one Second of one"}
+    assert all(text[i].endswith("First of {0} Second of {0}".format("ab"[i % 2])) for i in range(100, 200))
+    assert all(text[i] == "First of {0} Second of {0}".format(i // 2) for i in range(200, 240))
+
+
 def test_languages(spark):
     rng = random.Random(8)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "keit"], "cc": ["ción", "que", "ñar", "os"]}
