@@ -38,39 +38,95 @@ NOISE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "notice", "popup", "promo", "related", "replies", "share", "sidebar", "social", "sponsor", "sponsored",
                "subscribe", "widget"}
 MAIN_ELEMENTS = {"article", "main"}
+# Elements that hold the main text whatever their class, id or role says.
+UNMARKED = {"html", "body", "main"}
+# Classes such as has-sidebar or no-ads describe a layout around the main text.
+_LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
+
+
+@dataclass(slots=True, eq=False)
+class Element:
+    """An open element: whether its kind or its words mark it as noise, and whether it holds an article (1) or main (2)."""
+
+    tag: str
+    path: str
+    parent: Element | None = None
+    by_kind: bool = False
+    by_words: bool = False
+    in_main: bool = False
+    inner: int = 0
+    holds: int = 0
+    noise: bool = False
+    spared: bool = False
+    main: bool = False
+
+    def hold(self, what: int) -> None:
+        """Note for this element and those around it that they hold an article or main element."""
+        at = self
+        while at is not None and at.holds < what and not at.by_kind:
+            at.holds = what
+            at = at.parent
+
+    def settle(self, least: int) -> None:
+        """Decide on noise and main text, after the parent.  Words do not mark what holds ``least`` or more.
+
+        An article that words speak against is kept, but does not displace the text around it.
+        """
+        around = self.parent or _NOTHING
+        kept = self.by_words and self.holds >= least
+        self.noise = around.noise or self.by_kind or self.by_words and not kept and self.tag != "article"
+        self.spared = around.spared or kept and self.holds < 2
+        self.main = around.main or self.tag in MAIN_ELEMENTS and not self.by_words and not self.spared
+
+
+_NOTHING = Element("", "")
 
 
 @dataclass
 class Block:
-    """A run of text in one block element: its path, whether the path names noise, and whether it lies in the article."""
+    """A run of text in one block element."""
 
-    path: str
-    noise: bool
-    main: bool
+    element: Element
     parts: list[str] = field(default_factory=list)
 
+    @property
+    def path(self) -> str:
+        return self.element.path
+
+    @property
+    def noise(self) -> bool:
+        """Whether an element around the text marks it as no part of the main text."""
+        return self.element.noise
+
+    @property
+    def main(self) -> bool:
+        """Whether the text lies in the article."""
+        return self.element.main
+
     @property
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _is_noise(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in NOISE_ELEMENTS or tag == "header" and not in_main:
-        return True
+def _words_mark(attributes: str) -> bool:
+    """Whether class, id or role has a noise word."""
     words = " ".join("".join(m[1:]) for m in _ATTRIBUTE.findall(attributes)) if attributes else ""
-    return bool(words) and not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower()))
+    if not words:
+        return False
+    words = re.sub(r"([a-z])([A-Z])", r"\1-\2", words).lower()
+    named = lambda x: not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", x))
+    return named(words) and named(_LAYOUT.sub(" ", words))
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order; end tags may be missing, and the page may break off anywhere."""
-    found = [Block("", False, False)]
-    # Open block elements: tag, path, noise, main.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    at = 0
+    """The text blocks of a page in order; end tags may be missing, and the page may break off anywhere.
 
-    def start_block() -> None:
-        _, path, noise, main = stack[-1]
-        found.append(Block(path, noise, main))
+    Noise words do not mark an element that holds a main element, nor one that
+    holds an article if the page has no other article.
+    """
+    root = Element("", "")
+    found, elements, stack = [Block(root)], [root], [root]
+    at = 0
 
     for m in _MARKUP.finditer(page):
         found[-1].parts.append(page[at: m.start()])
@@ -78,34 +134,47 @@ def blocks(page: str) -> list[Block]:
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not m[4].strip():
+        by_words = not m[2] and tag not in UNMARKED and bool(m[4].strip()) and _words_mark(m[4])
+        if tag in INLINE and not by_words:
+            # Only marked inline elements are kept open; plain ones inside them end first.
+            if stack[-1].tag == tag and not m[2]:
+                stack[-1].inner += 1
+            elif stack[-1].tag == tag and stack[-1].inner:
+                stack[-1].inner -= 1
+            elif stack[-1].tag == tag:
+                stack.pop()
+                found.append(Block(stack[-1]))
             continue
         if tag in VOID:
             if tag not in INLINE:
                 found[-1].parts.append(" ")
             continue
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
-                inline = tag in INLINE and depth == len(stack) - 1 and stack[depth][2] == stack[depth - 1][2]
                 del stack[depth:]
-                if not inline:
-                    start_block()
-            continue
-        _, path, noise, main = stack[-1]
-        new_noise = noise or _is_noise(tag, m[4], main)
-        if tag in INLINE and new_noise == noise:
+                found.append(Block(stack[-1]))
             continue
-        if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
+        if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1].tag == tag:
             stack.pop()
-            _, path, noise, main = stack[-1]
-            new_noise = noise or _is_noise(tag, m[4], main)
+        around = stack[-1]
         style = "".join(sorted("." + "".join(a[1:]) for a in _ATTRIBUTE.findall(m[4]))) if m[4] else ""
-        stack.append((tag, f"{path}/{tag}{style}"[-500:], new_noise, main or tag in MAIN_ELEMENTS))
-        start_block()
+        by_kind = tag in NOISE_ELEMENTS or tag == "header" and not around.in_main
+        element = Element(tag, f"{around.path}/{tag}{style}"[-500:], around, by_kind, by_words,
+                          around.in_main or tag in MAIN_ELEMENTS)
+        if tag in MAIN_ELEMENTS:
+            element.hold(2 if tag == "main" else 1)
+        stack.append(element)
+        elements.append(element)
+        found.append(Block(element))
     rest = page[at:]
     # A tag that the page's end cuts off is no text.
     found[-1].parts.append(rest[: m.start()] if (m := re.search(r"<[a-zA-Z/!][^<>]*\Z", rest)) else rest)
+    for least in (2, 1):
+        for element in elements:
+            element.settle(least)
+        if not root.holds or any(e.main and not e.noise for e in elements):
+            break
     return found
 
 

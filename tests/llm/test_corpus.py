@@ -231,6 +231,22 @@ def test_copies_of_an_article_are_no_boilerplate(spark):
     assert all(text[i] == "First of {0} Second of {0}".format(i // 2) for i in range(200, 240))
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html class=no-ads><body class='has-sidebar'><p>Own</p><div class=sidebar>Other</div>", "Own"),
+    ("<div>Name</div><div class='content no-sidebar'><article>Own</article></div>", "Own"),
+    ("<div class='sidebar-left'><div class=widget><main>Own<div class=share>Other</div></main></div></div>", "Own"),
+    ("<div class='sidebar-left'><article>Own</article><div class=ads>Other</div></div>", "Own"),
+    ("<article class='tag-social'>Own</article>", "Own"),
+    ("<article>Own</article><div id=comments><article class=comment>Other</article></div>", "Own"),
+    ("<main><p>Own</p><div class=related><article>Other</article></div></main>", "Own"),
+    ("<div>Own</div><div class=related><article>more</article></div>", "Own more"),
+    ("<p>Own <span class=ad>Other <span>one</span> more</span> text</p><aside><article>Other</article></aside>", "Own text"),
+])
+def test_noise_words_spare_what_holds_the_main_text(page, text):
+    left = [b for b in page_text.blocks(page) if not b.noise and b.text]
+    assert " ".join(b.text for b in [b for b in left if b.main] or left) == text
+
+
 def test_languages(spark):
     rng = random.Random(8)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "keit"], "cc": ["ción", "que", "ñar", "os"]}
