@@ -226,7 +226,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
             F.least((F.log("n") - F.col("sum") / F.col("n")) / log_all, F.lit(0.5))).alias("importance"))
 
 
-def main_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int = 8) -> DataFrame:
+def main_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int = 3) -> DataFrame:
     """(page_id, url, text) of every page: its blocks joined by single spaces.
 
     A path is cut from a host's pages if its importance is below

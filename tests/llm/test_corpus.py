@@ -231,6 +231,13 @@ def test_copies_of_an_article_are_no_boilerplate(spark):
     assert all(text[i] == "First of {0} Second of {0}".format(i // 2) for i in range(200, 240))
 
 
+def test_small_sites_lose_what_they_repeat(spark):
+    page = "<body><div>Own text {0}</div><div class=box>Same everywhere</div>"
+    rows = [(i, f"http://small.com/{i}", page.format(i)) for i in range(4)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).toPandas()
+    assert sorted(found.text) == [f"Own text {i}" for i in range(4)]
+
+
 @pytest.mark.parametrize("page, text", [
     ("<html class=no-ads><body class='has-sidebar'><p>Own</p><div class=sidebar>Other</div>", "Own"),
     ("<div>Name</div><div class='content no-sidebar'><article>Own</article></div>", "Own"),
