@@ -4,7 +4,9 @@ A text is cut into tokens (words, long ones in pieces), every run of ``GRAM``
 tokens is hashed, and of every ``WINDOW`` consecutive hashes the smallest is
 kept, the rightmost on ties.  Two texts that share a run of
 ``GRAM + WINDOW - 1`` tokens therefore share a kept hash, and its position
-tells where.
+tells where.  Scripts that put no spaces between words, and very long runs of
+other characters, have a token of 8 characters at every position, so it does
+not matter where in them a shared passage starts.
 """
 
 from __future__ import annotations
@@ -16,7 +18,13 @@ from pyspark.sql import functions as F
 
 GRAM = 4
 WINDOW = 8
-TOKEN = r"[^\s]{1,8}"
+# Scripts written without spaces between words: Thai to Myanmar, Khmer, Balinese, kana, Han and Yi, Javanese.  Ranges are
+# much cheaper to test than script names.
+_UNSPACED = (r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{1B00}-\x{1B7F}\x{3040}-\x{312F}\x{3400}-\x{A4CF}\x{A980}-\x{A9DF}"
+             r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}")
+_OTHER = rf"[^\s{_UNSPACED}]"
+# Group 1 is the token; the match is what the next token starts after.
+TOKEN = rf"(?=(\S{{1,8}}))(?:{_OTHER}(?:(?={_OTHER}{{32}})|(?<={_OTHER}{{33}}))|{_OTHER}{{1,8}}|\S)"
 # A kept entry has 32 bits of hash above 31 bits of position; positions count down, so that the least entry lies rightmost.
 _PLACES = (1 << 31) - 1
 
@@ -47,7 +55,7 @@ def winnow(text: Column) -> Column:
         whole = F.greatest(F.size(entries) - (WINDOW - 1), F.lit(1))
         return F.array_distinct(F.slice(found, 1, whole))
 
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(1))
     return _let(_let(_let(tokens, halves), runs), least_in_windows)
 
 

@@ -180,7 +180,7 @@ def test_fingerprints_match_plain_winnowing(spark):
     half = lambda i: f"xxhash64({token(f'i + {i}')}, {token(f'i + {i + 1}')})"
     plain = f"transform(sequence(0, size(t) - 1), i -> shiftrightunsigned(xxhash64({half(0)}, if(i + 2 < size(t), {half(2)}, null)), 32))"
     rows = frame(spark, texts).withColumn("kept", fingerprints.winnow(F.col("text"))).withColumn(
-        "t", F.expr(f"regexp_extract_all(coalesce(text, ''), '{fingerprints.TOKEN.replace(chr(92), chr(92) * 2)}', 0)")).withColumn(
+        "t", F.expr(f"regexp_extract_all(coalesce(text, ''), '{fingerprints.TOKEN.replace(chr(92), chr(92) * 2)}', 1)")).withColumn(
         "all", F.when(F.size("t") > 0, F.expr(plain))).select("doc_id", "all", places.alias("places"), "kept").toPandas()
     for r in rows.itertuples():
         if r.all is None:
@@ -193,6 +193,16 @@ def test_fingerprints_match_plain_winnowing(spark):
     assert a & b
 
 
+@pytest.mark.parametrize("first, last, size", [("一", "鿋", 18), ("ก", "ฮ", 18), ("ぁ", "ん", 18), ("a", "z", 80)])
+def test_fingerprints_find_passages_in_unspaced_text(spark, first, last, size):
+    rng = random.Random(11)
+    make = lambda n: "".join(chr(rng.randint(ord(first), ord(last))) for _ in range(n))
+    shared = make(size)
+    texts = [make(100 + i) + shared + make(90) for i in range(9)]
+    kept = frame(spark, texts).select(fingerprints.hashes_of(fingerprints.winnow(F.col("text"))).alias("h")).toPandas().h
+    assert all(set(a) & set(b) for a, b in itertools.combinations(kept, 2))
+
+
 def test_url_rules_and_trust(spark):
     urls = ["http://Shop.EXAMPLE.org/es/1?x", "https://a.org", "http://a.org/x#y", "http://b.com/fr/1", "http://b.com/de/1",
             "http://bad.com/de/2", "http://friend.net/", "http://bad.com/en/", None, "no address", "http://lone.net/a"]
