@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import language_id, mixing, near_duplicates, packing, page_text, quality_classifier, quality_rules, site_trust, toxicity
+from hirelens.llm import language_id, mixing, near_duplicates, packing, page_text, quality_classifier, quality_rules, site_trust, toxicity, warc
 from hirelens.session import apply_required_conf
 
 
@@ -92,3 +92,14 @@ def predicted_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(fold(4) != 2))
     return language_id.identify(docs, model, keep=["doc_id"]).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every page as read back from the web archives it was written to: payload size and digest, and what it repeats."""
+    pages = read(spark, table_dir, "pages")
+    files = warc.write_archives(pages)
+    records = warc.read_archives(files, ["record_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+    key = pages.schema["page_id"].dataType
+    return records.select(
+        warc.key_of(F.col("record_id")).cast(key).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.key_of(F.col("refers_to")).cast(key).alias("refers_to"))
