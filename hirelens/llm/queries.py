@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import language_id, mixing, near_duplicates, packing, page_text, quality_classifier, quality_rules, site_trust, toxicity, warc
+from hirelens.llm import language_id, mixing, near_duplicates, packing, page_text, phrases, quality_classifier, quality_rules, site_trust, toxicity, warc
 from hirelens.session import apply_required_conf
 
 
@@ -103,3 +103,9 @@ def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     return records.select(
         warc.key_of(F.col("record_id")).cast(key).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.key_of(F.col("refers_to")).cast(key).alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases that most exceed chance, of those with 100 occurrences or more."""
+    found = phrases.collocations(read(spark, table_dir, "documents"), top=2000)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
