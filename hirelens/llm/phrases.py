@@ -27,7 +27,7 @@ from hirelens.session import cut_lineage
 
 SUPPORT = 100
 LONGEST = 5
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 FILTER_BITS = 1 << 26
 
 _CODES = np.arange(256)
@@ -65,11 +65,14 @@ class Shard:
 
     def close(self) -> None:
         """Number the words; no text can be added afterwards."""
-        found = pa.concat_arrays(self.words or [pa.array([], pa.large_binary())]).dictionary_encode()
+        found = pa.concat_arrays(self.words or [pa.array([], pa.large_binary())])
+        self.words = []
+        found = found.dictionary_encode()
         self.words = found.dictionary
         lang, self.linked = (np.concatenate(x) for x in zip(*self.parts)) if self.parts else (np.zeros(0, int), np.zeros(0, bool))
         self.parts = []
         pairs, self.letters = np.unique(found.indices.to_numpy().astype(np.int64) * max(len(self.langs), 1) + lang, return_inverse=True)
+        self.letters = self.letters.astype(np.int32)
         self.word_of, self.lang_of = np.divmod(pairs, max(len(self.langs), 1))
         names = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest()) for x in self.langs], dtype=np.uint64)
         if len(pairs):
@@ -93,17 +96,20 @@ class Shard:
         at, group, hashes = np.arange(len(self.letters)), self.letters, self.hashes
         for n_words in range(1, longest + 1):
             kept = keep(n_words, hashes, counts, self.lang_of[self.letters[first]])
-            renumbered = np.where(kept, np.cumsum(kept) - 1, -1)
-            number = np.full(len(self.letters) + 1, -1, dtype=np.int64)
+            renumbered = np.where(kept, np.cumsum(kept) - 1, -1).astype(np.int32)
+            number = np.full(len(self.letters) + 1, -1, dtype=np.int32)
             number[at] = renumbered[group]
             first, hashes, counts = first[kept], hashes[kept], counts[kept]
             yield n_words, first, hashes, counts
             at = np.flatnonzero((number[:-1] >= 0) & (number[1:] >= 0) & self.linked)
             if not len(at) or n_words == longest:
                 return
-            _, some, group, counts = np.unique(number[at] * len(first) + number[at + 1], return_index=True, return_inverse=True,
-                                               return_counts=True)
-            first = at[some]
+            keys = number[at] * np.int64(len(first)) + number[at + 1]
+            groups, group, counts = np.unique(keys, return_inverse=True, return_counts=True)
+            del keys, groups
+            group = group.astype(np.int32)
+            first = np.empty(len(counts), dtype=np.int64)
+            first[group] = at
             hashes = mix(hashes[number[first]] * _MULTIPLIER + self.hashes[self.letters[first + n_words]])
 
     def spell(self, first: np.ndarray, n_words: int) -> pa.Array:
