@@ -18,6 +18,7 @@ from hirelens.operators import events as E
 from hirelens.operators import splits as SP
 from hirelens.session import cut_lineage, scratch_path
 from hirelens.sources import files, tables
+from hirelens.sources.published import PublishedTable
 
 # (facet name, event column, k): the four long-term taste models and their list lengths.
 TASTE_FACETS = [("job_id", "job_id", 40), ("title", "job", 20), ("location", "location", 4), ("level", "level", 5)]
@@ -82,16 +83,18 @@ def taste_events(spark: SparkSession, table_dir: str) -> DataFrame:
     return cut_lineage(rated.where(F.col("rating").isNotNull()))
 
 
-def facet_taste_training(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Four per-facet models; write their dictionaries and lists; publish one profile document per user."""
+def facet_taste_training(spark: SparkSession, table_dir: str, published: PublishedTable | None = None) -> DataFrame:
+    """Four per-facet models; write their dictionaries and lists; publish one profile document per user.
+
+    ``published`` is the standing table of profiles, keyed by user_id; its other
+    fields and users stay as they are.  By default it is a new one.
+    """
     profile, dictionaries = A.facet_taste(taste_events(spark, table_dir), TASTE_FACETS)
     profile = cut_lineage(profile)
     files.save_artifacts(spark, {**dictionaries, "facet_recs": profile}, scratch_path(spark, "facet-taste"))
     docs = A.profile_documents(profile, [f for f, _, _ in TASTE_FACETS])
-    published_root = scratch_path(spark, "user-profiles")
-    empty = spark.createDataFrame([], docs.schema)
-    files.publish_snapshot(files.upsert_by_key(empty, docs, ["user_id"], [f for f, _, _ in TASTE_FACETS]),
-                           published_root, 1)
+    published = published or PublishedTable(scratch_path(spark, "user-profiles"), docs.schema, ["user_id"])
+    published.upsert(docs, [f for f, _, _ in TASTE_FACETS])
     return profile
 
 

@@ -6,13 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.jobs import common
 from hirelens.operators import search as S
+from hirelens.operators.index_updates import INDEX_SCHEMA, apply_changes, index_changes
 from hirelens.plans import search as plans
+from hirelens.session import cut_lineage, scratch_path
 from hirelens.sources import tables
+from hirelens.sources.published import PublishedTable
+
+
+def new_index_table(spark: SparkSession) -> PublishedTable:
+    """An empty search index in the session's checkpoint folder, spread by term."""
+    return PublishedTable(scratch_path(spark, "search-index"), INDEX_SCHEMA, ["term"])
 
 
 def build_search_index(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Case-sensitive (field, term, job_id) postings of the current catalog."""
-    return common.index(spark, table_dir)
+    """Case-sensitive (field, term, job_id) postings of the current catalog, as stored in a new table."""
+    table = new_index_table(spark)
+    table.update(common.index(spark, table_dir), lambda rows, new: new)
+    return table.read(spark)
+
+
+def search_index_updates(spark: SparkSession, table_dir: str, table: PublishedTable | None = None) -> DataFrame:
+    """The terms that catalog re-posts add and remove; ``table`` (a new one by default) gets them applied."""
+    changes = cut_lineage(index_changes(tables.job_catalog(spark, table_dir)), "index-changes")
+    (table or new_index_table(spark)).update(changes, apply_changes)
+    return changes
 
 
 def facet_filter(spark: SparkSession, table_dir: str) -> DataFrame:

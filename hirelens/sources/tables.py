@@ -7,23 +7,32 @@ only declare the scan; Catalyst prunes columns and pushes filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hirelens.session import apply_required_conf
 
 
-def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Scan ``<table_dir>/<name>.parquet``; also applies the session settings the jobs rely on."""
+def read_table(spark: SparkSession, table_dir: str, name: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+               schema: str | StructType | None = None) -> DataFrame:
+    """Scan ``<table_dir>/<name>.<fmt>``; also applies the session settings the jobs rely on.
+
+    ``options`` go to Spark's reader.  Text formats should come with a ``schema``;
+    without one Spark reads the files twice to guess it.
+    """
     apply_required_conf(spark)
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return (reader.schema(schema) if schema else reader).load(f"{table_dir.rstrip('/')}/{name}.{fmt}")
 
 
-def interactions(spark: SparkSession, table_dir: str) -> DataFrame:
+def interactions(spark: SparkSession, table_dir: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+                 schema: str | StructType | None = None) -> DataFrame:
     """The interaction log: seq, ts, user_id, job_id, behavior and the posting's facets at event time."""
-    return read_table(spark, table_dir, "interactions")
+    return read_table(spark, table_dir, "interactions", fmt, options, schema)
 
 
-def job_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, "job_catalog")
+def job_catalog(spark: SparkSession, table_dir: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+                schema: str | StructType | None = None) -> DataFrame:
+    return read_table(spark, table_dir, "job_catalog", fmt, options, schema)
 
 
 def seeded_jobs(spark: SparkSession, table_dir: str) -> DataFrame:
