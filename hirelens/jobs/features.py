@@ -86,3 +86,8 @@ def shuffle_take_split(spark: SparkSession, table_dir: str) -> DataFrame:
     """Row counts of a seeded shuffle cut into 80% train and the next 20% test."""
     train, test = SP.shuffle_take_split(tables.ratings(spark, table_dir), seed=42)
     return SP.part_counts({"train": train, "test": test})
+
+
+def vectorize_skills(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Older postings' skills as number lists over the catalog's skills."""
+    return FE.vectorize_skills(tables.seeded_jobs(spark, table_dir), tables.job_catalog(spark, table_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.jobs import common
 from hirelens.operators import search as S
 from hirelens.operators.index_updates import INDEX_SCHEMA, apply_changes, index_changes
+from hirelens.operators import suggestions
 from hirelens.plans import search as plans
 from hirelens.session import cut_lineage, scratch_path
 from hirelens.sources import tables
@@ -67,3 +68,8 @@ def personalized_search(spark: SparkSession, table_dir: str) -> DataFrame:
         tables.search_requests(spark, table_dir), p, S.build_search_index(p),
         common.user_recs(spark, table_dir), common.profile(spark, table_dir),
     )
+
+
+def keyword_suggestions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten commonest title phrases that begin with each typed keyword."""
+    return suggestions.keyword_suggestions(tables.search_requests(spark, table_dir), common.postings(spark, table_dir))

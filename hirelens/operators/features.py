@@ -108,3 +108,20 @@ def vectorize_text(postings: DataFrame, max_tokens: int = 10_000) -> DataFrame:
     return toks.join(vocab.select("token", "token_id"), "token", "left").select(
         "job_id", "pos", "token", F.coalesce(F.col("token_id"), F.lit(1)).cast("int").alias("token_id")
     )
+
+
+def vectorize_skills(postings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(job_id, n_tokens, skill_ids): each posting's skills as numbers over the catalog's skills, in lists of equal length.
+
+    The catalog's distinct skills are numbered from 2 in spelling order; 1 stands
+    for others and 0 fills up.  An element that holds commas gives several tokens.
+    """
+    known = catalog.select(F.explode("skills").alias("token")).where("token != ''").distinct()
+    known = dense_index(known, [], [F.col("token").asc()], start=2)
+    tokens = F.filter(F.split(F.array_join("skills", ","), ","), lambda t: t != "")
+    rows = postings.select("job_id", F.posexplode_outer(tokens).alias("pos", "token")).join(known, "token", "left")
+    listed = rows.groupBy("job_id").agg(F.array_sort(F.collect_list(
+        F.when(F.col("token").isNotNull(), F.struct("pos", F.coalesce("idx", F.lit(1)).alias("idx"))))).alias("ids"))
+    listed = cut_lineage(listed.select("job_id", F.size("ids").alias("n_tokens"), F.col("ids.idx").alias("ids")), "skill-ids")
+    most = listed.agg(F.max("n_tokens")).first()[0] or 0
+    return listed.select("job_id", "n_tokens", F.concat("ids", F.array_repeat(F.lit(0), most - F.col("n_tokens"))).alias("skill_ids"))

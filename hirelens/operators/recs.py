@@ -159,11 +159,21 @@ def decode_recs(index_recs: DataFrame, dictionary: DataFrame, owner: str = "user
     return rows.join(names, owner).select(owner, "rank", "idx", "value", "names")
 
 
+# Parts that Java and Python read alike: escaped signs and classes, plain character sets, repeat counts.
+_SHARED_SYNTAX = r"\\[dwsDWSbB]|\\[^A-Za-z0-9]|\[\^?[^\[\]\\&^]+\]|(?<=[^*+?{(|^])\{\d{1,3}(?:,\d{0,3})?\}"
+
+
 @F.pandas_udf(BooleanType())
 def _is_pattern(texts: pd.Series) -> pd.Series:
-    """Whether each text is a valid regular expression."""
+    """Whether each text is a regular expression that Spark's Java accepts.
+
+    Python checks it, so signs that only one of the two takes literally, such as
+    an open brace, must be part of the syntax they share.
+    """
 
     def valid(text: str) -> bool:
+        if re.search(r"[{}\[\]\\]|\(\?", re.sub(_SHARED_SYNTAX, "", text)):
+            return False
         try:
             re.compile(text)
         except re.error:

@@ -43,6 +43,10 @@ def search_requests(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "search_requests")
 
 
+def result_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_dir, "result_clicks")
+
+
 def ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "ratings")
 

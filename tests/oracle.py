@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "job_catalog", "seeded_jobs", "interactions", "event_posts", "ratings", "rating_lines",
-    "entity_log", "search_requests", "synonym_rules",
+    "entity_log", "search_requests", "synonym_rules", "result_clicks",
 ]
 
 

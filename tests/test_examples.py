@@ -78,3 +78,15 @@ def test_title_group_that_is_no_pattern_counts_as_text(spark):
     events = spark.createDataFrame([("u", 1, 1, "x_(dev_1", "view")], "user_id string, seq long, job_id long, job string, behavior string")
     postings = spark.createDataFrame([(1, "x_(dev_1"), (2, "dev"), (3, "a (dev")], "job_id long, title string")
     assert [r.job_id for r in content_group_recs(events, postings).orderBy("rank").collect()] == [1, 3]
+
+
+def test_title_groups_that_java_refuses_count_as_text(spark):
+    from hirelens.operators.recs import content_group_recs
+
+    groups = ["{dev", "a{", "[a", "[a[b]", "a**", "*", "(?P<n>a)", "\\\\", "\\\\Q", "a{3,2}", "(", "a)", "[ab]+c", "a{2}", "d.v", "", "^{2}", "[a&&b]", "a{,3}", "[b-a]", "a+{2}"]
+    events = spark.createDataFrame([(f"u{i}", i, 1, f"x_{g}_1", "view") for i, g in enumerate(groups)],
+                                   "user_id string, seq long, job_id long, job string, behavior string")
+    titles = [(i, f"title {g}") for i, g in enumerate(groups)] + [(100, "abbc"), (101, "aa"), (102, "dev")]
+    postings = spark.createDataFrame(titles, "job_id long, title string")
+    found = {(r.grp, r.job_id) for r in content_group_recs(events, postings, 1000).collect()}
+    assert {("{dev", 0), ("a{", 1), ("[ab]+c", 100), ("a{2}", 101), ("d.v", 102), ("(", 10), ("*", 5)} <= found

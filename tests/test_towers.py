@@ -96,7 +96,7 @@ def test_reloaded_model_serves_the_same(spark, tmp_path):
     before = P.user_item_lists(model, users, feats, 3).collect()
     cands = T.tower_vectors(model, model.candidate, feats, "job_id")
     P.save_model(spark, model, vocab, cands, str(tmp_path / "m"))
-    loaded, saved_cands = P.load_model(spark, model.query, model.candidate, str(tmp_path / "m"))
+    loaded, saved_cands = P.load_model(spark, str(tmp_path / "m"))
     after = P.user_item_lists(loaded, users, feats, 3).collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     assert saved_cands.count() == 6
