@@ -84,3 +84,10 @@ def co_viewers(spark: SparkSession, table_dir: str) -> DataFrame:
 def co_view_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per requesting user and job, the co-viewers' event count."""
     return P.co_view_counts(tables.interactions(spark, table_dir), common.request_targets(spark, table_dir))
+
+
+def co_view_counts_top(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every job that each requesting user's co-viewers touched, most events first, with its skills."""
+    counts = P.co_view_counts(tables.interactions(spark, table_dir), common.request_targets(spark, table_dir),
+                              ("job", "skills", "location", "level"))
+    return counts.select("target", "rank", "job_id", "n", "job", "skills", "location", "level")

@@ -59,3 +59,19 @@ def test_co_touch_matches_brute_force(spark, columns):
         for i, (s, b) in enumerate(ranked, 1):
             want[(a, i)] = (b, s)
     assert got == want
+
+
+def test_co_view_counts_match_sql_in_small_tiles(spark):
+    from hirelens.jobs import common
+    from hirelens.jobs import events as jobs
+    from hirelens.operators.pairs import co_view_counts, co_view_totals
+    from hirelens.reference_sql import reference_sql
+    from hirelens.sources import tables
+    from tests.oracle import data_dir, diff
+
+    d = data_dir("sf0.001")
+    assert diff(jobs.co_view_counts(spark, d), reference_sql("co_view_counts"), d) is None
+    events, targets = tables.interactions(spark, d), common.request_targets(spark, d)
+    whole = co_view_totals(events, targets)
+    assert whole.exceptAll(co_view_totals(events, targets, tile_users=40, block_rows=30)).count() == 0
+    assert co_view_counts(events.limit(0), targets).count() == 0
