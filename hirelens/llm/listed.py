@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hirelens.session import cut_lineage
 
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def listed(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """``df`` joined to the distinct values of the one column of ``keys``.
 
-    The list is written and counted first.  Up to ``MAX_BROADCAST_KEYS`` it goes
-    to every executor, so wide rows need no shuffle; a longer one is joined as
-    Spark sees fit.
+    The list is written first, so Spark knows its size when it plans the join.
     """
-    keys = cut_lineage(keys.distinct(), "keys")
-    return df.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, keys.columns, how)
+    return df.join(cut_lineage(keys.distinct(), "keys"), keys.columns, how)

@@ -13,6 +13,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,6 +41,8 @@ NOISE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
 MAIN_ELEMENTS = {"article", "main"}
 # Elements that hold the main text whatever their class, id or role says.
 UNMARKED = {"html", "body", "main"}
+# Elements whose class, id and role describe the page, not a place in it.
+PAGE_ELEMENTS = {"html", "body", "main", "article"}
 # Classes such as has-sidebar or no-ads describe a layout around the main text.
 _LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 
@@ -49,7 +52,7 @@ class Element:
     """An open element: whether its kind or its words mark it as noise, and whether it holds an article (1) or main (2)."""
 
     tag: str
-    path: str
+    path: int = 0
     parent: Element | None = None
     by_kind: bool = False
     by_words: bool = False
@@ -79,7 +82,7 @@ class Element:
         self.main = around.main or self.tag in MAIN_ELEMENTS and not self.by_words and not self.spared
 
 
-_NOTHING = Element("", "")
+_NOTHING = Element("")
 
 
 @dataclass
@@ -90,7 +93,7 @@ class Block:
     parts: list[str] = field(default_factory=list)
 
     @property
-    def path(self) -> str:
+    def path(self) -> int:
         return self.element.path
 
     @property
@@ -108,6 +111,21 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(maxsize=100_000)
+def _step(trail: int, name: str) -> int:
+    """The hash of a path that goes on with ``name``; paths of any length stay apart."""
+    return _hash(f"{trail}/{name}")
+
+
+def _style(attributes: str) -> str:
+    """Class, id and role as one text, with numbers left out: post-17 and post-18 are the same kind of place."""
+    return "".join(sorted("." + re.sub(r"\d+", "", "".join(a[1:])) for a in _ATTRIBUTE.findall(attributes)))
+
+
 def _words_mark(attributes: str) -> bool:
     """Whether class, id or role has a noise word."""
     words = " ".join("".join(m[1:]) for m in _ATTRIBUTE.findall(attributes)) if attributes else ""
@@ -124,7 +142,7 @@ def blocks(page: str) -> list[Block]:
     Noise words do not mark an element that holds a main element, nor one that
     holds an article if the page has no other article.
     """
-    root = Element("", "")
+    root = Element("")
     found, elements, stack = [Block(root)], [root], [root]
     at = 0
 
@@ -158,9 +176,9 @@ def blocks(page: str) -> list[Block]:
         if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1].tag == tag:
             stack.pop()
         around = stack[-1]
-        style = "".join(sorted("." + "".join(a[1:]) for a in _ATTRIBUTE.findall(m[4]))) if m[4] else ""
+        style = _style(m[4]) if m[4] and tag not in PAGE_ELEMENTS else ""
         by_kind = tag in NOISE_ELEMENTS or tag == "header" and not around.in_main
-        element = Element(tag, f"{around.path}/{tag}{style}"[-500:], around, by_kind, by_words,
+        element = Element(tag, _step(around.path, tag + style), around, by_kind, by_words,
                           around.in_main or tag in MAIN_ELEMENTS)
         if tag in MAIN_ELEMENTS:
             element.hold(2 if tag == "main" else 1)
@@ -181,10 +199,6 @@ def blocks(page: str) -> list[Block]:
 HOST_SHARES = 64
 
 
-def _hash(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
-
-
 def style_tree(pages: DataFrame) -> DataFrame:
     """(host, path, n_pages, importance): the merged element paths of each host's pages.
 
@@ -200,7 +214,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
         for frame in frames:
             rows = []
             for host, page in zip(frame["host"], frame["html"], strict=True):
-                seen: dict[str, list[str]] = {}
+                seen: dict[int, list[str]] = {}
                 for b in blocks(page):
                     if not b.noise and (text := b.text):
                         seen.setdefault(b.path, []).append(text)
@@ -209,7 +223,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 rows.append((host, content, *([p[k] for p in parts] for k in range(3))))
             yield pd.DataFrame(rows, columns=["host", "content", "path", "text", "size"])
 
-    read = pages.mapInPandas(run, "host string, content long, path array<string>, text array<long>, size array<int>")
+    read = pages.mapInPandas(run, "host string, content long, path array<long>, text array<long>, size array<int>")
     distinct = read.groupBy("host", "content").agg(F.min(F.struct("path", "text", "size")).alias("page"))
     parts = distinct.select("host", F.posexplode_outer(F.arrays_zip("page.path", "page.text", "page.size")).alias("at", "part"))
     parts = parts.select("host", "at", "part.path", "part.text", "part.size")
@@ -245,7 +259,7 @@ def main_text(pages: DataFrame, least_importance: float = 0.3, least_pages: int
     joined = shared.join(noise, ["host", "share"], "left").select("page_id", "url", "html", "noise")
     schema = StructType([pages.schema["page_id"], pages.schema["url"], StructField("text", StringType())])
 
-    def extract(page: str, noisy: set[str]) -> str:
+    def extract(page: str, noisy: set[int]) -> str:
         left = [b for b in blocks(page) if not b.noise and b.path not in noisy]
         texts = [(b.main, t) for b in left if (t := b.text)]
         in_main = [t for main, t in texts if main]

@@ -71,11 +71,13 @@ def site_links(pages: DataFrame) -> DataFrame:
     return counted.union(kinship).groupBy("from_host", "to_host").agg(F.sum("weight").alias("weight"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """(host, trust, distrust): personalised PageRank from the seeds' ``trust`` along links and ``distrust`` against them.
 
-    What reaches a host without onward links ends there.  Rounds are written
-    to the shared folder.
+    Each round moves on what the last one brought.  The rounds end once none
+    brings any host more than ``tolerance`` of what it has, so every host that
+    links lead to is reached, however far it lies.  What reaches a host without
+    onward links ends there.  Rounds are written to the shared folder.
     """
     out = links.groupBy("from_host").agg(F.sum("weight").alias("out"))
     into = links.groupBy("to_host").agg(F.sum("weight").alias("into"))
@@ -84,17 +86,22 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float =
                  (F.col("weight") / F.col("out")).alias("ahead"), F.lit(0.0).alias("back")),
         F.struct(F.col("to_host").alias("host"), F.col("from_host").alias("next"), F.lit(0.0).alias("ahead"),
                  (F.col("weight") / F.col("into")).alias("back")))).alias("e")).select("e.*"), "site-links")
-    start = seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"),
-                         (F.col("distrust") * (1 - damping)).alias("distrust"))
-    ranks = seeds
-    for i in range(rounds):
-        moved = shares.join(ranks, "host").select(
-            F.col("next").alias("host"), (F.col("ahead") * F.col("trust") * damping).alias("trust"),
-            (F.col("back") * F.col("distrust") * damping).alias("distrust"))
-        ranks = moved.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if i % 4 == 3:
-            ranks = cut_lineage(ranks, "site-ranks")
-    return ranks
+    kinds = ("trust", "distrust")
+    ranks = seeds.select("host", *[(F.col(k) * (1 - damping)).alias(n) for k in kinds for n in (k, f"new_{k}")])
+    growing = F.lit(False)
+    for k in kinds:
+        growing = growing | (F.col(f"new_{k}") > tolerance * F.col(k))
+    while True:
+        for _ in range(4):
+            brought = {"trust": F.col("ahead") * F.col("new_trust") * damping,
+                       "distrust": F.col("back") * F.col("new_distrust") * damping}
+            moved = shares.join(ranks.where("new_trust > 0 or new_distrust > 0"), "host").select(
+                F.col("next").alias("host"), *[brought[k].alias(n) for k in kinds for n in (k, f"new_{k}")])
+            held = ranks.select("host", *[c for k in kinds for c in (F.col(k), F.lit(0.0).alias(f"new_{k}"))])
+            ranks = held.union(moved).groupBy("host").agg(*[F.sum(n).alias(n) for k in kinds for n in (k, f"new_{k}")])
+        ranks = cut_lineage(ranks, "site-ranks")
+        if ranks.where(growing).isEmpty():
+            return ranks.select("host", *kinds)
 
 
 def judge(pages: DataFrame, rules: DataFrame, tolerance: float = 2.0) -> DataFrame:

@@ -25,7 +25,6 @@ from hirelens.llm.training import labelled_texts
 from hirelens.session import cut_lineage
 
 MAX_TRAINING_ROWS = 10_000
-MAX_TERMS = 100_000
 STEM_BYTES = 4
 EULER = 0.5772156649
 
@@ -148,13 +147,13 @@ def _fit_link(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def fit(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS, stem_prior: float = 5.0, word_prior: float = 5.0, drift: float = 1.5,
+    stem_prior: float = 5.0, word_prior: float = 5.0, drift: float = 1.5,
 ) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, and 1 for a toxic document, else 0).
 
-    At most ``max_rows`` labelled documents are used, equal texts once, and the
-    model keeps at most ``max_terms`` words and as many stems, those with the
-    most evidence.  Without toxic examples every text scores near 0.
+    At most ``max_rows`` labelled documents are used, equal texts once.  All
+    their words count; the model lists those whose score differs from their
+    stem's.  Without toxic examples every text scores near 0.
     """
     texts = labelled_texts(docs, labels, label, max_rows=max_rows).groupBy("text").agg(F.max("label").alias("label"))
     texts = cut_lineage(texts, "toxicity-training")
@@ -165,16 +164,15 @@ def fit(
     share = F.lit((toxic_total + 0.5) / (toxic_total + clean_total + 1.0))
     odds = lambda p: F.log(p / (1 - p))
     stems = words.groupBy("stem").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).select(
-        "stem", ((F.col("t") + share * stem_prior) / (F.col("t") + F.col("c") + stem_prior)).alias("stem_share"),
-        (F.col("t") + F.col("c")).alias("n"))
+        "stem", ((F.col("t") + share * stem_prior) / (F.col("t") + F.col("c") + stem_prior)).alias("stem_share"))
     scored = words.join(stems, "stem").select(
-        "word", (F.col("toxic") + F.col("clean")).alias("n"), (odds(F.col("stem_share")) - odds(share)).alias("prior"),
+        "word", (odds(F.col("stem_share")) - odds(share)).alias("prior"),
         (odds((F.col("toxic") + F.col("stem_share") * word_prior) / (F.col("toxic") + F.col("clean") + word_prior))
          - odds(share)).alias("score"))
-    shift = F.abs(F.col("score") - F.col("prior"))
-    words_kept = scored.where(shift > 0.25).orderBy((shift * F.col("n")).desc(), "word").limit(max_terms).toPandas()
-    stems_kept = stems.select("stem", "n", (odds(F.col("stem_share")) - odds(share)).alias("score")).where(
-        F.abs("score") > 0.05).orderBy((F.abs("score") * F.col("n")).desc(), "stem").limit(max_terms).toPandas()
+    # Both lists are bounded by the words of max_rows documents.
+    words_kept = scored.where(F.abs(F.col("score") - F.col("prior")) > 0.25).select("word", "score").toPandas()
+    stems_kept = stems.select("stem", (odds(F.col("stem_share")) - odds(share)).alias("score")).where(
+        F.abs("score") > 0.05).toPandas()
     words_kept, stems_kept = words_kept.sort_values("word"), stems_kept.sort_values("stem")
     plain = ToxicityModel(words_kept["word"].to_numpy(), words_kept["score"].to_numpy(dtype=float),
                           stems_kept["stem"].to_numpy(), stems_kept["score"].to_numpy(dtype=float), drift)

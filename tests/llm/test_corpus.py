@@ -170,6 +170,23 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_draw_keeps_a_column_named_mix(spark):
+    docs = spark.createDataFrame([(i, "a b", "en", "s", 3, f"own {i}") for i in range(200)], DOCS + ", mix string")
+    rows = mixing.draw(docs).collect()
+    assert rows and all(r.mix == f"own {r.doc_id}" for r in rows)
+
+
+def test_raking_settles_and_tells_what_cannot_be_met(spark):
+    rng = random.Random(13)
+    cells = [(a, b, 10 ** rng.randrange(1, 6)) for a in "abcdef" for b in "vwxyz"] + [("rare", "v", 5)]
+    table = spark.createDataFrame(cells, "source string, lang string, tokens long")
+    found = mixing.met_targets(mixing.rake(table, ["source", "lang"], 0.2), ["source", "lang"]).toPandas()
+    assert len(found) == 12 and np.allclose(found.groupby("attribute").target.sum(), 0.2 * sum(c[2] for c in cells))
+    budget = 0.2 * sum(c[2] for c in cells)
+    assert found[found.value == "rare"].drawn.item() <= 5 < found[found.value == "rare"].target.item()
+    assert (found[found.attribute == "lang"].drawn <= found[found.attribute == "lang"].target + 1e-3 * budget).all()
+
+
 def test_fingerprints_match_plain_winnowing(spark):
     rng = random.Random(7)
     texts = ODD + [words(rng, n, 50) for n in range(1, 60)]
@@ -215,6 +232,34 @@ def test_url_rules_and_trust(spark):
     assert found.verdict.tolist() == ["block", "allow", "allow", "allow", "block", "block", "block", "block"] + ["allow"] * 3
 
 
+def test_distrust_reaches_the_end_of_a_chain(spark):
+    link = '<a href="//h{}.com/">'
+    rows = [(i, f"http://h{i}.com/", link.format(i + 1)) for i in range(30)] + [(30, "http://h30.com/", ""), (31, "http://lone.com/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = site_trust.judge(pages, site_trust.rule_table(spark, [], ["h30.com/"])).toPandas().set_index("page_id").verdict.sort_index()
+    assert (found[:31] == "block").all() and found[31] == "allow"
+    assert site_trust.judge(pages.limit(0), site_trust.rule_table(spark, ["a/"], ["b/"])).count() == 0
+
+
+def test_site_ranks_match_a_dense_solution(spark):
+    rng = random.Random(12)
+    links = {(rng.randrange(20), rng.randrange(20)): float(rng.randrange(1, 5)) for _ in range(60)}
+    seeds = [(str(i), rng.random(), rng.random()) for i in range(5)]
+    found = site_trust.spread(
+        spark.createDataFrame([(str(a), str(b), w) for (a, b), w in links.items()], "from_host string, to_host string, weight double"),
+        spark.createDataFrame(seeds, "host string, trust double, distrust double"), tolerance=1e-5).toPandas().set_index("host")
+    weight = np.zeros((20, 20))
+    for (a, b), w in links.items():
+        weight[a, b] = w
+    for column, flow in ((1, weight), (2, weight.T)):
+        start = np.zeros(20)
+        start[:5] = [0.15 * s[column] for s in seeds]
+        share = flow / np.maximum(flow.sum(axis=1, keepdims=True), 1e-12)
+        ranks = np.linalg.solve(np.eye(20) - 0.85 * share.T, start)
+        own = found.iloc[:, column - 1].reindex([str(i) for i in range(20)]).fillna(0)
+        assert np.allclose(own, ranks, rtol=1e-3)
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>Head&amp;line</h1><p>First <b>bo</b>ld &lt;x&gt;<br>next
@@ -248,6 +293,20 @@ def test_small_sites_lose_what_they_repeat(spark):
     assert sorted(found.text) == [f"Own text {i}" for i in range(4)]
 
 
+def test_pages_with_a_class_or_number_of_their_own_share_a_tree(spark):
+    page = "<body class='postid-{0} about-{1}'><div id=entry-{0}>Own text {0}</div><div class=box>Same everywhere</div>"
+    rows = [(i, f"http://blog.com/{i}", page.format(i, chr(97 + i))) for i in range(20)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).toPandas()
+    assert sorted(found.text) == sorted(f"Own text {i}" for i in range(20))
+
+
+def test_long_paths_stay_apart():
+    deep = "<div>" * 300
+    found = {b.text: b.path for b in page_text.blocks(f"<div class=x>{deep}one</div></div>" + "</div>" * 299 + f"<div class=y>{deep}two")
+             if b.text}
+    assert found["one"] != found["two"]
+
+
 @pytest.mark.parametrize("page, text", [
     ("<html class=no-ads><body class='has-sidebar'><p>Own</p><div class=sidebar>Other</div>", "Own"),
     ("<div>Name</div><div class='content no-sidebar'><article>Own</article></div>", "Own"),
