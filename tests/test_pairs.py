@@ -75,3 +75,24 @@ def test_co_view_counts_match_sql_in_small_tiles(spark):
     whole = co_view_totals(events, targets)
     assert whole.exceptAll(co_view_totals(events, targets, tile_users=40, block_rows=30)).count() == 0
     assert co_view_counts(events.limit(0), targets).count() == 0
+
+
+def test_shared_lists_are_added_up_block_by_block():
+    import numpy as np
+    import pandas as pd
+    import pyarrow as pa
+
+    from hirelens.operators.overlaps import most_shared
+
+    rng = np.random.default_rng(5)
+    sets = [set(map(int, rng.choice(300, n, replace=False) * 7 + 3)) for n in [250, 180, 90] + [12] * 60 + [1] * 20]
+    members = {a for s in sets for a in s}
+    for busy_size, columns in ((1000, 2048), (50, 7), (5, 2048)):
+        parts = [p for block in range(3) for p in most_shared(pa.array([sorted(s) for s in sets]), block, 3, 6, busy_size, columns)]
+        got = {(r.a, r.rank): (r.b, r.shared) for r in pd.concat(parts).itertuples()}
+        want = {}
+        for a in members:
+            shared = {b: sum(a in s and b in s for s in sets) for b in members}
+            best = sorted(((-n, b) for b, n in shared.items() if n))[:6]
+            want |= {(a, i): (b, -n) for i, (n, b) in enumerate(best, 1)}
+        assert got == want
