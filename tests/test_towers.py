@@ -100,3 +100,19 @@ def test_reloaded_model_serves_the_same(spark, tmp_path):
     after = P.user_item_lists(loaded, users, feats, 3).collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     assert saved_cands.count() == 6
+
+
+def test_largest_dots_match_all_products():
+    import numpy as np
+
+    from hirelens.operators.vectors import largest_dots
+
+    rng = np.random.default_rng(2)
+    q, c = rng.normal(size=(700, 5)), rng.normal(size=(9000, 5)) * rng.gamma(1, size=(9000, 1))
+    c[50:60], q[3] = c[40], 0  # equal vectors tie, a zero query ties with everything
+    row, col, value = largest_dots(q, c, 7)
+    every = np.einsum("id,jd->ij", q, c)
+    want = np.argsort(-every, axis=1, kind="stable")[:, :7]
+    assert (row.reshape(-1, 7) == np.arange(700)[:, None]).all() and (col.reshape(-1, 7) == want).all()
+    assert np.allclose(value.reshape(-1, 7), np.take_along_axis(every, want, 1))
+    assert len(largest_dots(q[:2], c[:3], 7)[0]) == 6
