@@ -81,6 +81,13 @@ def test_facet_models_keep_users_present_everywhere(spark):
                           "location_users", "location_values"}
 
 
+def test_facet_models_rank_each_facet_once(spark):
+    rated = spark.createDataFrame([(f"u{u}", j, f"t{j}", 4.0) for u in range(4) for j in range(3)], "user_id string, job_id long, job string, rating double")
+    profile, _ = A.facet_taste(rated, [("job_id", "job_id", 2), ("title", "job", 2)], rank=2, max_iter=1)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 2
+
+
 def test_item_subset_equals_full_rows(spark, fitted):
     full = {(r.owner, r.rank, r.target) for r in A.recommend_for_items(fitted, 3).collect() if r.owner in (10, 15)}
     items = spark.createDataFrame([(10,), (15,), (99,)], "item_id long")
