@@ -8,6 +8,8 @@ from hirelens.jobs import common
 from hirelens.operators import search as S
 from hirelens.operators.index_updates import INDEX_SCHEMA, apply_changes, index_changes
 from hirelens.operators import suggestions
+from hirelens.operators.profiles import short_term_profile
+from hirelens.operators.recs import touched_job_recs
 from hirelens.plans import search as plans
 from hirelens.session import cut_lineage, scratch_path
 from hirelens.sources import tables
@@ -64,10 +66,9 @@ def hit_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def personalized_search(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ten postings per search request, re-ranked by the user's recs and short-term taste."""
     p = common.postings(spark, table_dir)
+    events = common.searcher_events(spark, table_dir)
     return plans.personalized_search(
-        tables.search_requests(spark, table_dir), p, S.build_search_index(p),
-        common.user_recs(spark, table_dir), common.profile(spark, table_dir),
-    )
+        tables.search_requests(spark, table_dir), p, S.build_search_index(p), touched_job_recs(events), short_term_profile(events, p))
 
 
 def keyword_suggestions(spark: SparkSession, table_dir: str) -> DataFrame:

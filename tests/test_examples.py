@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.catalog import current_postings
 from hirelens.operators.profiles import short_term_profile
+from hirelens.operators.recs import touched_job_recs
 from hirelens.operators.search import build_search_index, search_multi_field
+from hirelens.plans.search import personalized_search
 
 CATALOG = [
     (1, "Senior Data Engineer", "Data Engineering", "HCM", "Senior", ["Spark", "Python"], 2500, None, datetime(2025, 9, 1)),
@@ -63,6 +65,17 @@ def test_multi_field_case_sensitive(spark, catalog):
     assert got == {(1, 2): 8.0, (1, 1): 7.0, (2, 1): 7.0, (2, 3): 0.0}
 
 
+def test_personal_ranking_never_deals_candidates_out_by_request(spark, catalog, events):
+    postings = current_postings(catalog)
+    requests = spark.createDataFrame([(1, "u1", "Data", None, None), (2, "String", "Data", None, None), (3, "u1", "Data", None, None)],
+                                     "request_id long, username string, keyword string, location string, level string")
+    found = personalized_search(requests, postings, build_search_index(postings), touched_job_recs(events), short_term_profile(events, postings))
+    rows = {(r.request_id, r["rank"]): (r.job_id, r.text_score, r.score) for r in found.collect()}
+    # Job 1 for u1: text 7, all of the scale's 5 for the most touched job, title 4, category 4, location 2.5, level 2.5.
+    assert rows == {(r, 1): (1, 7.0, 25.0) for r in (1, 3)} | {(r, 2): (2, 8.0, 8.0) for r in (1, 3)} | {(2, 1): (2, 8.0, 8.0), (2, 2): (1, 7.0, 7.0)}
+    assert "hashpartitioning(request_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_index_words_split_punctuation(spark):
     cat = spark.createDataFrame(
         [(9, "Node.js Dev (Đà Nẵng)", None, None, None, [" Spark", None], None, None, datetime(2025, 9, 1))],
