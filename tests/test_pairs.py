@@ -96,3 +96,19 @@ def test_shared_lists_are_added_up_block_by_block():
             best = sorted(((-n, b) for b, n in shared.items() if n))[:6]
             want |= {(a, i): (b, -n) for i, (n, b) in enumerate(best, 1)}
         assert got == want
+
+
+@pytest.mark.parametrize("sizes", [{}, {"tile_members": 15, "cells": 40}])
+def test_most_co_viewed_is_the_head_of_the_whole_list(spark, sizes):
+    """The same rows, but jobs that can't be among the first aren't counted for every target."""
+    from hirelens.operators.pairs import co_view_counts, most_co_viewed
+
+    events, rows = _events(spark)
+    # Made-up visitors of a single rare job, whose lists are shorter than k.
+    rows = [(*r, "t") for r in [*rows, (900, rows[0][1], "loner", 77, "view"), (901, rows[0][1], "pair", 77, "view"), (902, rows[0][1], "pair", 78, "view")]]
+    events = spark.createDataFrame(rows, SCHEMA + ", job string")
+    targets = spark.createDataFrame([("u0",), ("u5",), ("loner",), ("nobody",)], "target string")
+    whole = co_view_counts(events, targets, facets=("job",)).where("rank <= 3").select("target", "job_id", "n", "rank").collect()
+    found = most_co_viewed(events, targets, 3, **sizes).select("target", "job_id", "n", "rank").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, whole))
+    assert len(found) == 8
