@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from hirelens.llm import phrases
@@ -65,3 +66,13 @@ def test_scores_beyond_64_bits(spark):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string"), top=5).collect() == []
+
+
+def test_shards_count_only_what_can_be_frequent(spark):
+    """A phrase with a rare word is counted in no shard, however many shards hold the phrase."""
+    docs = spark.createDataFrame([("en", f"old town rare{i}") for i in range(8)], "lang string, text string").repartition(8)
+    words = spark.createDataFrame([("en", "old"), ("en", "town")], "lang string, phrase string")
+    known = phrases._filter(words, 1, 1000, 1 << 20)
+    rows = phrases._shard_counts(docs, 2, known, 1).collect()
+    assert {r.phrase for r in rows} == {"old town"} and sum(r.n for r in rows) == 8
+    assert np.bitwise_count(known).sum() == 2
