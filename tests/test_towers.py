@@ -116,3 +116,14 @@ def test_largest_dots_match_all_products():
     assert (row.reshape(-1, 7) == np.arange(700)[:, None]).all() and (col.reshape(-1, 7) == want).all()
     assert np.allclose(value.reshape(-1, 7), np.take_along_axis(every, want, 1))
     assert len(largest_dots(q[:2], c[:3], 7)[0]) == 6
+
+
+def test_vectors_reach_a_shard_once_per_id(spark, monkeypatch):
+    """Examples go to their shard as they are, never joined to the vectors of their ids."""
+    sent = []
+    monkeypatch.setattr(T, "cut_lineage", lambda df, name, write=T.cut_lineage: (sent.append(df) if name == "tower-round" else None, write(df, name))[1])
+    ex = spark.createDataFrame([("u", 1, 1.0)] * 4, "q_key string, c_key long, weight double")
+    model = T.TwoTowerModel(T.Tower("user", [T.Field("id", "user_id", width=2)], [2]), T.Tower("job", [T.Field("id", "job_id", width=2)], [2]))
+    T.fit_two_towers(ex, model, ex.select(F.col("q_key").alias("key")), ex.select(F.col("c_key").alias("key")), epochs=1)
+    examples = sent[0]._jdf.queryExecution().optimizedPlan().toString().split("\n+- ")[0]
+    assert "weight" in examples and "Join" not in examples
