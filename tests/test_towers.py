@@ -127,3 +127,20 @@ def test_vectors_reach_a_shard_once_per_id(spark, monkeypatch):
     T.fit_two_towers(ex, model, ex.select(F.col("q_key").alias("key")), ex.select(F.col("c_key").alias("key")), epochs=1)
     examples = sent[0]._jdf.queryExecution().optimizedPlan().toString().split("\n+- ")[0]
     assert "weight" in examples and "Join" not in examples
+
+
+def test_stored_stages_leave_no_shuffle_files(spark):
+    import time
+
+    from hirelens.session import cut_lineage
+
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffle_files()
+    cut_lineage(spark.range(1000).repartition(7, "id"), "numbers")
+    deadline = time.time() + 20
+    while shuffle_files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
